@@ -1,0 +1,64 @@
+"""Compare a Spark result with SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v.isoformat())
+    if isinstance(v, dt.date):
+        return ("d", v.isoformat())
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("f", "nan")
+        return ("f", float(f"{v:.9g}"))
+    if isinstance(v, bool):
+        return ("b", v)
+    if isinstance(v, int):
+        return ("f", float(f"{float(v):.9g}")) if abs(v) > 2**53 else ("i", v)
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
+    if v is None:
+        return ("n", None)
+    return ("s", str(v))
+
+
+def canonical(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=repr)
+
+
+def assert_matches(df, data_dir: str, sql: str, ignore: tuple[str, ...] = ()):
+    cols, expected = duckdb_rows(data_dir, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    keep = [i for i, c in enumerate(cols) if c not in ignore]
+    got = canonical([tuple(r[i] for i in keep) for r in df.collect()])
+    want = canonical([tuple(r[i] for i in keep) for r in expected])
+    assert len(got) == len(want), (len(got), len(want))
+    if got != want:
+        missing = [r for r in want if r not in set(got)][:3]
+        extra = [r for r in got if r not in set(want)][:3]
+        raise AssertionError(f"rows differ; missing {missing}; unexpected {extra}")

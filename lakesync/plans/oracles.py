@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each constant is read from the ``.sql`` file of the same name beside the
+jobs; the tables are expected as views named like the input datasets.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def _sql(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+CURRENT_POSITIONS = _sql("current_positions")

@@ -230,3 +230,17 @@ def rows_landed_on(changes: DataFrame, day: str) -> DataFrame:
 
 def cut_millis(df: DataFrame, column: str = "sys_commit_timestamp") -> DataFrame:
     return df.withColumn(column, truncate_millis(column))
+
+
+def approx_net_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Median, 90th and 99th percentile of current net value per fund.
+
+    ``percentile_approx`` keeps a bounded quantile summary per task and
+    merges them, returning actual values whose rank is within n/accuracy of
+    the exact rank.
+    """
+    contract, snapshot, changes = _inputs(spark, data_dir)
+    state = merged_state(snapshot, changes, contract).where(F.col("net_value").isNotNull())
+    q = F.percentile_approx("net_value", [0.5, 0.9, 0.99], accuracy)
+    return state.groupBy("fund_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "fund_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))

@@ -147,15 +147,8 @@ def epoch_seconds(c: str | Column) -> Column:
 
 def landing_day(path: str | Column) -> Column:
     """'yyyy-MM-dd' of the first yyyy/MM/dd/ folder run in a landing path, else NULL."""
-    pattern = r"(?:^|/)(\d{4})/(\d{2})/(\d{2})/"
-    p = col_of(path)
-    day = F.concat_ws(
-        "-",
-        F.regexp_extract(p, pattern, 1),
-        F.regexp_extract(p, pattern, 2),
-        F.regexp_extract(p, pattern, 3),
-    )
-    return F.when(p.rlike(pattern), day)
+    found = F.regexp_extract(col_of(path), r"(?:^|/)(\d{4}/\d{2}/\d{2})/", 1)
+    return F.when(found != "", F.translate(found, "/", "-"))
 
 
 def day_folder(day: str) -> str:

@@ -4,6 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesync.sources import fs
+
+# A table at least this big that scans as fewer tasks than the cluster has
+# cores (a file written as one row group cannot be split) is spread over the
+# cores before the per-row work. Large lakes scan as many splits and skip this.
+SPREAD_MIN_BYTES = 1 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and fs.size_of(spark, path) >= SPREAD_MIN_BYTES:
+        df = df.repartition(cores)
+    return df

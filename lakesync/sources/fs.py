@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Total bytes under a path (a file or a folder)."""
+    fs, p = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly under a folder; an absent folder gives an empty list."""
     fs, p = _path(spark, path)

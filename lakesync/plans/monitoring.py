@@ -18,6 +18,7 @@ from lakesync.functions.text import (
     strip_delimiters as strip_delimiter_chars,
     utc_date,
 )
+from lakesync.operators.frames import backfill_date_range as per_day_range
 from lakesync.plans.tables import read_table
 from lakesync.sources import fs
 
@@ -106,30 +107,23 @@ FROM r GROUP BY day
 """
 
 
-def day_range(spark: SparkSession, start: str, end: str) -> DataFrame:
-    """One row per calendar day from ``start`` to ``end`` inclusive (column ``day``, a date)."""
-    if start > end:
-        raise ValueError(f"start {start} is after end {end}")
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day")
-    )
-
-
 def backfill_date_range(spark: SparkSession, data_dir: str, start: str = "2024-02-25",
                         end: str = "2024-05-05") -> DataFrame:
     """A per-day change summary for every day of an inclusive range, in one job.
 
-    Days are independent, so all of them are aggregated at once and left-joined
-    to the calendar; a day without changes gets zeros. A reversed range is rejected.
+    Days are independent, so all of them are aggregated at once and joined
+    to the generated calendar; a day without changes gets zeros. A reversed
+    range is rejected.
     """
-    days = day_range(spark, start, end)
+    def summary(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(
+            F.count(F.lit(1)).alias("changes"),
+            F.count(F.when(F.col("Op") == "D", 1)).alias("deletes"),
+            F.countDistinct("position_id").alias("positions"),
+        )
+
     df = _changes(spark, data_dir).where(F.col("sys_commit_timestamp").isNotNull())
-    per_day = df.groupBy(utc_date("sys_commit_timestamp").alias("day")).agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.count(F.when(F.col("Op") == "D", 1)).alias("deletes"),
-        F.countDistinct("position_id").alias("positions"),
-    )
-    out = days.join(per_day, "day", "left")
+    out = per_day_range(df, utc_date("sys_commit_timestamp"), start, end, summary)
     return out.select(
         F.col("day").cast("string").alias("day"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("changes", "deletes", "positions")],

@@ -19,6 +19,7 @@ from lakesync.functions.text import (
     strip_outer_whitespace,
     strip_truncate,
 )
+from lakesync.operators.frames import stamp_constants
 from lakesync.plans.tables import read_table
 from lakesync.sources import fs
 from lakesync.sources.delimited import read_delimited, write_delimited
@@ -66,8 +67,7 @@ def backfill_values(df: DataFrame, load_day: str = DEFAULT_LOAD_DAY, file_name:
         "id_controle_data_lake": "1",
     }
     body = [value(c) for c in TARGET_COLUMNS if c not in constants]
-    out = df.select(*body, *[F.lit(v).alias(k) for k, v in constants.items()])
-    return out.select(*TARGET_COLUMNS)
+    return stamp_constants(df.select(*body), constants).select(*TARGET_COLUMNS)
 
 
 def backfill_proposals_from_csv(spark: SparkSession, data_dir: str, load_day: str = DEFAULT_LOAD_DAY,

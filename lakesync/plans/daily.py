@@ -127,7 +127,8 @@ def replay_days(spark: SparkSession, data_dir: str, table: VersionedTable, days:
     """Apply each landing day's batch in order, publishing the state after every day.
 
     Days up to the last one published are skipped, so a stopped replay picks
-    up where it left off.
+    up where it left off. A day's batch is a prefix filter on the landing path,
+    which the Parquet scan evaluates against row-group statistics.
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     keys = contract.keys

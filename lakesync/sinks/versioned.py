@@ -5,7 +5,8 @@ Spark write, then moves the finished stage to the next version folder in one
 rename. Readers always open the newest complete version, so a publish that
 fails part-way leaves the previous state readable, and the job never
 overwrites the folder it is reading. Tombstones (remembered deletes) live in a
-sibling folder of the same version and are never part of the readable table.
+partition of the same version (written in the same job as the live rows) and
+are never part of the readable table.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.sources import fs
 
 DATA = "data"
-TOMBSTONES = "tombstones"
+KIND = "_kind"
+LIVE = f"{KIND}=live"
+TOMBSTONES = f"{KIND}=tombstone"
 COMMITTED = "_COMMITTED"
 
 
@@ -46,20 +50,32 @@ class VersionedTable:
         v = self.current_version()
         if v is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.version_path(v)}/{DATA}")
+        data = f"{self.version_path(v)}/{DATA}"
+        if fs.exists(self.spark, f"{data}/{LIVE}"):
+            return self.spark.read.parquet(f"{data}/{LIVE}")
+        if fs.exists(self.spark, f"{data}/{TOMBSTONES}"):
+            return self.spark.read.parquet(data).where(F.col(KIND) == "live").drop(KIND)
+        return self.spark.read.parquet(data)
 
     def read_tombstones(self) -> DataFrame | None:
         v = self.current_version()
-        if v is None or not fs.exists(self.spark, f"{self.version_path(v)}/{TOMBSTONES}"):
+        if v is None:
             return None
-        return self.spark.read.parquet(f"{self.version_path(v)}/{TOMBSTONES}")
+        path = f"{self.version_path(v)}/{DATA}/{TOMBSTONES}"
+        return self.spark.read.parquet(path) if fs.exists(self.spark, path) else None
 
     def publish(self, rows: DataFrame, tombstones: DataFrame | None = None, note: str = "") -> int:
-        """Write ``rows`` (and tombstones) as the next version and make it current."""
+        """Write ``rows`` (and tombstones) as the next version and make it current.
+
+        Live rows and tombstones are written by one job, partitioned by kind,
+        so the state they come from is computed once.
+        """
         stage = f"{self.root}/_stage/{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(f"{stage}/{DATA}")
-        if tombstones is not None:
-            tombstones.write.mode("errorifexists").parquet(f"{stage}/{TOMBSTONES}")
+        if tombstones is None:
+            rows.write.mode("errorifexists").parquet(f"{stage}/{DATA}")
+        else:
+            both = rows.withColumn(KIND, F.lit("live")).unionByName(tombstones.withColumn(KIND, F.lit("tombstone")))
+            both.write.mode("errorifexists").partitionBy(KIND).parquet(f"{stage}/{DATA}")
         fs.write_marker(self.spark, f"{stage}/{COMMITTED}", note)
         version = (self.current_version() or 0) + 1
         target = self.version_path(version)

@@ -69,12 +69,16 @@ def _literal_to_json(text):
         return None
 
 
-@F.pandas_udf(T.StringType())
-def python_dict_to_json(texts: pd.Series) -> pd.Series:
+def _dicts_to_json(texts: pd.Series) -> pd.Series:
     """JSON text of a Python dict literal, NULL for anything else."""
     return texts.map(_literal_to_json)
 
 
+# Marked nondeterministic only so that the optimizer never copies the call
+# into a pushed-down filter: each row is converted once.
+python_dict_to_json = F.pandas_udf(_dicts_to_json, T.StringType()).asNondeterministic()
+
+
 def dict_text_as_json(c: str | Column) -> Column:
     """JSON object text for a JSON object or a Python dict literal, else NULL."""
     c = col_of(c)

@@ -107,3 +107,32 @@ def merge_keeping_tombstones(
     if tombstones is not None:
         stored = tombstones if stored is None else stored.unionByName(tombstones)
     return split_tombstones(newest_versions(stored, batch, keys))
+
+
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index of a task in its low 33 bits
+
+
+def spread_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = ROW_NUMBER) -> DataFrame:
+    """``row_number()`` per key in ``order`` without sending any key's rows to one task.
+
+    A global sort range-partitions the rows on (keys, order), so a hot key is
+    split across many tasks. Each task numbers its slice through the row
+    index in ``monotonically_increasing_id``; per (task, key) counts, summed
+    over the earlier slices of the same key, give each slice's offset. The
+    per-key window runs over one row per slice, not per row.
+    """
+    sort_keys = [F.col(f"`{k}`").asc_nulls_first() for k in keys] + list(order)
+    ranked = df.orderBy(*sort_keys).withColumn("_mid", F.monotonically_increasing_id())
+    ranked = ranked.withColumn("_slice", F.shiftright("_mid", _ROW_BITS)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+    slices = ranked.groupBy("_slice", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    s = slices.select(F.col("_slice").alias("_s_slice"), *[F.col(f"`{k}`").alias(f"_s_{k}") for k in keys],
+                      "_first", "_offset")
+    cond = F.col("_slice") == F.col("_s_slice")
+    for k in keys:
+        cond = cond & F.col(f"`{k}`").eqNullSafe(F.col(f"_s_{k}"))
+    joined = ranked.join(s, cond)
+    rn = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], rn.alias(name))

@@ -18,6 +18,7 @@ from lakesync.functions.text import (
     strip_delimiters as strip_delimiter_chars,
     utc_date,
 )
+from lakesync.operators.cdc import spread_row_number
 from lakesync.operators.frames import backfill_date_range as per_day_range
 from lakesync.plans.tables import read_table
 from lakesync.sources import fs
@@ -221,18 +222,20 @@ GROUP BY 1, 2 HAVING count(*) >= 2
 
 
 def rank_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number every change row of each (position, position date) key, newest first."""
-    df = _changes(spark, data_dir)
-    w = Window.partitionBy("position_id", "position_date").orderBy(
+    """Number every change row of each (position, position date) key, newest first.
+
+    The numbering is spread over tasks (``spread_row_number``), so a key with
+    a large share of all rows is not ranked by one task.
+    """
+    df = _changes(spark, data_dir).select(
+        "position_id", "position_date", "sys_commit_timestamp", "landing_file", "Op", "net_value")
+    order = [
         F.col("sys_commit_timestamp").desc_nulls_last(),
         F.col("landing_file").desc_nulls_last(),
         F.col("Op").asc_nulls_first(),
         F.col("net_value").asc_nulls_first(),
-    )
-    return df.select(
-        "position_id", "position_date", "sys_commit_timestamp", "landing_file", "Op", "net_value",
-        F.row_number().over(w).alias("rn"),
-    )
+    ]
+    return spread_row_number(df, ["position_id", "position_date"], order)
 
 
 RANK_VERSIONS_SQL = """

@@ -191,15 +191,21 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-def raw_to_trusted_run(spark: SparkSession, raw_root: str, table: VersionedTable, contract, day: str) -> tuple:
-    """One daily run: read the day's raw partition, skip or first-load or merge, publish."""
+def raw_to_trusted_run(spark: SparkSession, raw_root: str, table: VersionedTable, contract, day: str,
+                       target_rows: int | None = None) -> tuple:
+    """One daily run: read the day's raw partition, skip or first-load or merge, publish.
+
+    Returns (day, status, batch rows, target rows after the run). Pass the
+    previous run's target size to save counting the table again.
+    """
     if fs.exists(spark, f"{raw_root}/sys_file_date={day}"):
         raw = scan_raw_partition(spark, raw_root, day)
         batch_rows = raw.count()
     else:
         raw, batch_rows = None, 0
     current = table.read()
-    target_rows = current.count() if current is not None else 0
+    if target_rows is None:
+        target_rows = current.count() if current is not None else 0
     if batch_rows == 0:
         return (day, "skipped_empty", 0, target_rows)
     if not contract.keys:
@@ -221,5 +227,9 @@ def raw_to_trusted_daily(spark: SparkSession, data_dir: str, start: str = "2024-
     raw_root = fs.new_work_dir(spark, "raw-positions")
     build_raw_log(spark, data_dir, raw_root)
     table = VersionedTable(spark, fs.new_work_dir(spark, "positions-trusted"))
-    runs = [raw_to_trusted_run(spark, raw_root, table, contract, day) for day in days_between(start, end)]
+    runs, size = [], 0
+    for day in days_between(start, end):
+        run = raw_to_trusted_run(spark, raw_root, table, contract, day, size)
+        size = run[3]
+        runs.append(run)
     return spark.createDataFrame(runs, RUN_SCHEMA)

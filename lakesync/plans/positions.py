@@ -14,6 +14,8 @@ jobs and the on-disk raw-to-trusted run share one code path.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +47,10 @@ TABLE_FOLDER = "positions"
 # under the raw partition of the day before.
 FULL_LOAD_RUN_DAY = "2024-03-01"
 
+# The current state of every position as one DuckDB statement over the landing
+# tables: what merge_change_log returns, written independently for tests.
+CURRENT_POSITIONS_SQL = (Path(__file__).parent / "current_positions.sql").read_text()
+
 SYSTEM_TYPES = {
     "sys_commit_time": T.TimestampType(),
     "sys_file_date": T.StringType(),

@@ -1,4 +1,4 @@
-"""Payload parsing against plain-Python reference parsers over the whole payload table."""
+"""Payload parsing against independent plain-Python parsers over the whole payload table."""
 
 import ast
 import io

@@ -72,3 +72,15 @@ def test_failed_publish_keeps_the_previous_state(spark):
 def test_reversed_range_is_rejected():
     with pytest.raises(ValueError):
         daily.days_between("2024-03-02", "2024-03-01")
+
+
+def test_raw_partition_scan_prunes_to_one_folder(spark):
+    from lakesync.sources.landing import scan_raw_partition
+
+    raw_root = fs.new_work_dir(spark, "raw-prune")
+    daily.land_changes_to_raw(spark, DATA, "2024-03-02", raw_root=raw_root)
+    daily.land_changes_to_raw(spark, DATA, "2024-03-03", raw_root=raw_root)
+    df = scan_raw_partition(spark, raw_root, "2024-03-03")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sys_file_date" in plan
+    assert {r["sys_file_date"] for r in df.select("sys_file_date").distinct().collect()} == {"2024-03-03"}

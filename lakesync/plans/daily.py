@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions.text import landing_day
-from lakesync.operators.cdc import merge_changes, merge_keeping_tombstones
+from lakesync.operators.cdc import merge_changes, merge_into, merge_into_keeping_tombstones
 from lakesync.plans.positions import (
     FULL_LOAD_RUN_DAY,
     TABLE_FOLDER,
@@ -140,10 +140,10 @@ def replay_days(spark: SparkSession, data_dir: str, table: VersionedTable, days:
             continue
         batch = change_rows(landed_on(changes, day, TABLE_FOLDER), contract)
         if tombstones:
-            live, dead = merge_keeping_tombstones(table.read(), table.read_tombstones(), batch, keys)
+            live, dead = merge_into_keeping_tombstones(table.read(), table.read_tombstones(), batch, keys)
             table.publish(live, tombstones=dead, note=day)
         else:
-            table.publish(merge_changes(table.read(), batch, keys), note=day)
+            table.publish(merge_into(table.read(), batch, keys), note=day)
     return table
 
 
@@ -212,7 +212,7 @@ def raw_to_trusted_run(spark: SparkSession, raw_root: str, table: VersionedTable
         return (day, "skipped_no_key", batch_rows, target_rows)
     batch = to_trusted(raw, contract)
     status = "first_load" if current is None else "merged"
-    table.publish(merge_changes(current, batch, contract.keys), note=day)
+    table.publish(merge_into(current, batch, contract.keys), note=day)
     return (day, status, batch_rows, table.read().count())
 
 

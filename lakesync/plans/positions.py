@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions.text import landing_day, truncate_millis
-from lakesync.operators.cdc import merge_changes
+from lakesync.operators.cdc import merge_changes, merge_into
 from lakesync.operators.contract import (
     Contract,
     align_to_columns,
@@ -155,13 +155,15 @@ def merge_daily_changes(spark: SparkSession, data_dir: str, day: str = "2024-03-
     The first load is published, then the day's batch (rows landed in the
     day's folder) is merged into the state read back from the table and
     published as the next version, so readers see the old or the new state.
+    Only keys the batch touches are re-ranked; the other stored rows are
+    copied without a shuffle (``merge_into``).
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     keys = _require_keys(contract)
     table = VersionedTable(spark, fs.new_work_dir(spark, "positions-daily"))
     table.publish(initial_state(snapshot, contract))
     batch = change_rows(landed_on(changes, day, TABLE_FOLDER), contract)
-    table.publish(merge_changes(table.read(), batch, keys))
+    table.publish(merge_into(table.read(), batch, keys))
     return table.read()
 
 

@@ -23,7 +23,8 @@ def rows(spark, data, day="2024-03-02"):
 
 
 def state(df):
-    return sorted((r["id"], r["a"], r["b"], r["sys_operation"]) for r in df.collect())
+    rows = [(r["id"], r["a"], r["b"], r["sys_operation"]) for r in df.collect()]
+    return sorted(rows, key=lambda t: tuple((x is None, x if x is not None else 0) for x in t))
 
 
 def merge(spark, stored, batch):
@@ -151,3 +152,19 @@ def test_truncation_happens_after_ranking(spark):
     r = out.first()
     assert r["a"] == "second" and r["sys_commit_timestamp"].microsecond == 123000
     assert out.select(F.col("sys_commit_timestamp")).count() == 1
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_merge_into_equals_full_merge(spark, limit):
+    from lakesync.operators.cdc import merge_into, merge_into_keeping_tombstones
+
+    log = random_log(21, n=400, keys=40)
+    early = [r for r in log if r[5] < "2024-03-05"]
+    late = [r for r in log if r[5] >= "2024-03-05" and r[0] % 3 == 0] + [(None, "n", "1", "U", T1, "2024-03-06")]
+    stored = merge_changes(None, log_rows(spark, early), ["id"])
+    batch = log_rows(spark, late)
+    assert state(merge_into(stored, batch, ["id"], key_limit=limit)) == state(merge_changes(stored, batch, ["id"]))
+    live, dead = merge_keeping_tombstones(None, None, log_rows(spark, early), ["id"])
+    a_live, a_dead = merge_into_keeping_tombstones(live, dead, batch, ["id"], key_limit=limit)
+    b_live, b_dead = merge_keeping_tombstones(live, dead, batch, ["id"])
+    assert state(a_live) == state(b_live) and state(a_dead) == state(b_dead)

@@ -14,7 +14,7 @@ import ast
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,30 +94,39 @@ def json_bool(c: Column) -> Column:
 PAYLOAD_FIELDS = ["zipcode", "zip_code_type", "city", "state", "issuer", "active", "extra"]
 
 
-def payload_record(json_text: str | Column) -> Column:
-    """Typed fields of an address-and-issuer payload given as JSON object text.
+def with_payload_record(df: DataFrame, text: str, out: str = "rec") -> DataFrame:
+    """Add ``out``: the typed address-and-issuer record of a JSON or Python-dict text column.
 
     zipcode and issuer.code are read as integers when they are whole numbers
     or digit strings; extra.tags as a list of strings; every absent or null
-    field is NULL, and so is every field of a null parent.
+    field is NULL, and so is every field of a null parent; text that is
+    neither JSON nor a dict literal gives a NULL record. Each parse is its own
+    projected column, so every row is parsed once per step, not once per field.
     """
-    top = parse_object(json_text, PAYLOAD_FIELDS)
-    issuer = F.from_json(top["issuer"], "code string, name string")
-    extra = F.from_json(top["extra"], "note string, tags string")
-    return F.when(
-        top.isNotNull(),
+    ok, js, top, iss, ext = "_p_ok", "_p_json", "_p_top", "_p_issuer", "_p_extra"
+    staged = (
+        df.withColumn(ok, is_json_object(text))
+        .withColumn(js, F.when(F.col(ok), F.col(text)).otherwise(python_dict_to_json(F.when(~F.col(ok), F.col(text)))))
+        .withColumn(top, parse_object(js, PAYLOAD_FIELDS))
+        .withColumn(iss, F.from_json(F.col(top)["issuer"], "code string, name string"))
+        .withColumn(ext, F.from_json(F.col(top)["extra"], "note string, tags string"))
+    )
+    t, i, e = F.col(top), F.col(iss), F.col(ext)
+    record = F.when(
+        t.isNotNull(),
         F.struct(
-            to_long_or_null(top["zipcode"]).alias("zipcode"),
-            top["zip_code_type"].alias("zip_code_type"),
-            top["city"].alias("city"),
-            top["state"].alias("state"),
-            json_bool(top["active"]).alias("active"),
-            to_long_or_null(issuer["code"]).alias("issuer_code"),
-            issuer["name"].alias("issuer_name"),
-            extra["note"].alias("extra_note"),
-            F.from_json(extra["tags"], "array<string>").alias("extra_tags"),
+            to_long_or_null(t["zipcode"]).alias("zipcode"),
+            t["zip_code_type"].alias("zip_code_type"),
+            t["city"].alias("city"),
+            t["state"].alias("state"),
+            json_bool(t["active"]).alias("active"),
+            to_long_or_null(i["code"]).alias("issuer_code"),
+            i["name"].alias("issuer_name"),
+            e["note"].alias("extra_note"),
+            F.from_json(e["tags"], "array<string>").alias("extra_tags"),
         ),
     )
+    return staged.withColumn(out, record).drop(ok, js, top, iss, ext)
 
 
 def parse_json_array(c: str | Column, element_fields: list[str]) -> Column:

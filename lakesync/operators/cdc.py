@@ -181,10 +181,15 @@ def spread_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     split across many tasks. Each task numbers its slice through the row
     index in ``monotonically_increasing_id``; per (task, key) counts, summed
     over the earlier slices of the same key, give each slice's offset. The
-    per-key window runs over one row per slice, not per row.
+    per-key window runs over one row per slice, not per row. The numbered
+    rows are checkpointed so that both uses see the same ids, however the
+    shuffle is read back.
     """
+    from lakesync.sources import fs
+
+    fs.work_root(df.sparkSession)
     sort_keys = [F.col(f"`{k}`").asc_nulls_first() for k in keys] + list(order)
-    ranked = df.orderBy(*sort_keys).withColumn("_mid", F.monotonically_increasing_id())
+    ranked = df.orderBy(*sort_keys).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     ranked = ranked.withColumn("_slice", F.shiftright("_mid", _ROW_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     slices = ranked.groupBy("_slice", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -129,13 +129,6 @@ def with_payload_record(df: DataFrame, text: str, out: str = "rec") -> DataFrame
     return staged.withColumn(out, record).drop(ok, js, top, iss, ext)
 
 
-def parse_json_array(c: str | Column, element_fields: list[str]) -> Column:
-    """Elements of a JSON array of objects, each field as text; NULL unless the text is an array."""
-    c = col_of(c)
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in element_fields]))
-    return F.when(c.rlike(r"^\s*\["), F.from_json(c, schema))
-
-
 def rows_to_json(columns: list[str]) -> Column:
     """One JSON object per row with keys sorted by name and NULLs written as null."""
     return F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(columns)]), {"ignoreNullFields": "false"})

@@ -32,11 +32,6 @@ def drop_deletes(df: DataFrame, op: str = "sys_operation") -> DataFrame:
     return df.where(is_live(op))
 
 
-def version_order(ts: str = "sys_commit_timestamp", extra: Sequence[Column] = ()) -> list[Column]:
-    """Newest first by commit time, NULL times last, then the given tie-breaks."""
-    return [F.col(ts).desc_nulls_last(), *extra]
-
-
 def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = ROW_NUMBER) -> DataFrame:
     """Number the versions of each key 1, 2, ... in ``order``, keeping every row."""
     w = Window.partitionBy(*keys).orderBy(*order)

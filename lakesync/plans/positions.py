@@ -232,14 +232,6 @@ def reconcile_with_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*keys, status.alias("status")).where(F.col("status").isNotNull())
 
 
-def rows_landed_on(changes: DataFrame, day: str) -> DataFrame:
-    return landed_on(changes, day, TABLE_FOLDER)
-
-
-def cut_millis(df: DataFrame, column: str = "sys_commit_timestamp") -> DataFrame:
-    return df.withColumn(column, truncate_millis(column))
-
-
 def approx_net_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of current net value per fund.
 

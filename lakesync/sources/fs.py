@@ -60,12 +60,6 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def clear_folder(spark: SparkSession, path: str) -> None:
-    """Remove what a job wrote into its own output folder before rewriting it."""
-    delete_own(spark, path)
-    mkdirs(spark, path)
-
-
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _path(spark, path)
     out = fs.create(p, True)

@@ -1,18 +1,9 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "0.01") -> str:
-    return os.path.join(data_root(), f"sf{sf}")
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

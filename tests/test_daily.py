@@ -7,7 +7,7 @@ from lakesync.operators.contract import Contract
 from lakesync.plans import daily, positions
 from lakesync.sinks.versioned import VersionedTable
 from lakesync.sources import fs
-from conftest import sf_dir
+from data_paths import sf_dir
 
 DATA = sf_dir("0.001")
 

@@ -10,7 +10,7 @@ import tokenize
 import pytest
 
 from lakesync.plans import payloads
-from conftest import sf_dir
+from data_paths import sf_dir
 
 JSON_NAMES = {"true": "True", "false": "False", "null": "None"}
 

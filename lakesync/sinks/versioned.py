@@ -64,11 +64,20 @@ class VersionedTable:
         path = f"{self.version_path(v)}/{DATA}/{TOMBSTONES}"
         return self.spark.read.parquet(path) if fs.exists(self.spark, path) else None
 
-    def publish(self, rows: DataFrame, tombstones: DataFrame | None = None, note: str = "") -> int:
+    def note(self, version: int | None = None) -> str | None:
+        """The note recorded with a version (the current one by default)."""
+        v = self.current_version() if version is None else version
+        if v is None:
+            return None
+        return fs.read_marker(self.spark, f"{self.version_path(v)}/{COMMITTED}")
+
+    def publish(self, rows: DataFrame, tombstones: DataFrame | None = None, note=""):
         """Write ``rows`` (and tombstones) as the next version and make it current.
 
         Live rows and tombstones are written by one job, partitioned by kind,
-        so the state they come from is computed once.
+        so the state they come from is computed once. ``note`` is text, or a
+        function of the written rows that returns it (computed before the
+        version becomes current).
         """
         stage = f"{self.root}/_stage/{uuid.uuid4().hex}"
         if tombstones is None:
@@ -76,6 +85,8 @@ class VersionedTable:
         else:
             both = rows.withColumn(KIND, F.lit("live")).unionByName(tombstones.withColumn(KIND, F.lit("tombstone")))
             both.write.mode("errorifexists").partitionBy(KIND).parquet(f"{stage}/{DATA}")
+        if callable(note):
+            note = note(self.spark.read.parquet(f"{stage}/{DATA}"))
         fs.write_marker(self.spark, f"{stage}/{COMMITTED}", note)
         version = (self.current_version() or 0) + 1
         target = self.version_path(version)

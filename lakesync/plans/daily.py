@@ -40,6 +40,9 @@ from lakesync.sources.landing import (
 )
 
 FIRST_CHANGE_DAY = "2024-03-01"
+# Published versions a day-by-day run keeps: the current one and the one
+# before it, which readers that started earlier may still be scanning.
+KEEP_VERSIONS = 2
 LAST_CHANGE_DAY = "2024-04-30"
 
 
@@ -154,7 +157,7 @@ def replay_change_log(spark: SparkSession, data_dir: str, start: str = FIRST_CHA
     Deletes are not remembered: a later-landing row older than a delete brings
     the key back.
     """
-    table = VersionedTable(spark, table_root or fs.new_work_dir(spark, "positions-replay"))
+    table = VersionedTable(spark, table_root or fs.new_work_dir(spark, "positions-replay"), keep=KEEP_VERSIONS)
     return replay_days(spark, data_dir, table, days_between(start, end)).read()
 
 
@@ -165,7 +168,7 @@ def merge_with_tombstones(spark: SparkSession, data_dir: str, start: str = FIRST
     A late row older than a remembered delete loses to it; readers see only
     the live rows.
     """
-    table = VersionedTable(spark, table_root or fs.new_work_dir(spark, "positions-tombstones"))
+    table = VersionedTable(spark, table_root or fs.new_work_dir(spark, "positions-tombstones"), keep=KEEP_VERSIONS)
     return replay_days(spark, data_dir, table, days_between(start, end), tombstones=True).read()
 
 
@@ -226,7 +229,7 @@ def raw_to_trusted_daily(spark: SparkSession, data_dir: str, start: str = "2024-
     contract, _, _ = _inputs(spark, data_dir)
     raw_root = fs.new_work_dir(spark, "raw-positions")
     build_raw_log(spark, data_dir, raw_root)
-    table = VersionedTable(spark, fs.new_work_dir(spark, "positions-trusted"))
+    table = VersionedTable(spark, fs.new_work_dir(spark, "positions-trusted"), keep=KEEP_VERSIONS)
     runs, size = [], 0
     for day in days_between(start, end):
         run = raw_to_trusted_run(spark, raw_root, table, contract, day, size)

@@ -27,9 +27,19 @@ COMMITTED = "_COMMITTED"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """A table under ``root`` made of whole versions ``v=00000001``, ``v=00000002``, ...
+
+    With ``keep``, each publish removes versions older than the newest
+    ``keep`` that this object itself published in this run, so a long replay
+    does not hold every intermediate state; versions found on disk are never
+    removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._published: list[int] = []
 
     def versions(self) -> list[int]:
         out = []
@@ -92,4 +102,8 @@ class VersionedTable:
         target = self.version_path(version)
         if not fs.rename(self.spark, stage, target):
             raise RuntimeError(f"could not publish version {version} of {self.root}")
+        self._published.append(version)
+        if self.keep:
+            while len(self._published) > self.keep:
+                fs.delete_own(self.spark, self.version_path(self._published.pop(0)))
         return version

@@ -84,3 +84,13 @@ def test_raw_partition_scan_prunes_to_one_folder(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(sys_file_date" in plan
     assert {r["sys_file_date"] for r in df.select("sys_file_date").distinct().collect()} == {"2024-03-03"}
+
+
+def test_retention_removes_only_own_older_versions(spark):
+    root = fs.new_work_dir(spark, "retain")
+    VersionedTable(spark, root).publish(spark.range(1))
+    table = VersionedTable(spark, root, keep=2)
+    for n in range(2, 6):
+        table.publish(spark.range(n))
+    assert table.versions() == [1, 4, 5]
+    assert table.read().count() == 5

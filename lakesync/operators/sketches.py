@@ -1,0 +1,76 @@
+"""Heavy hitters in one pass with bounded memory: mergeable Misra-Gries summaries.
+
+Each task folds its rows, one Arrow batch at a time, into a summary of at
+most ``k`` counters: the batch's counts are added, and when more than ``k``
+items remain, the (k+1)-th largest count is subtracted from every counter and
+non-positive counters are dropped. The subtracted amounts (the decrement)
+bound the error: for every item, summary count <= true count <= summary count
++ decrement, and the decrement of all tasks together is at most N/(k+1).
+Only the summaries (at most ``k`` rows per task) are shuffled and summed.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakesync.sources import fs
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("item", T.LongType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("decrement", T.LongType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+def reduce_counters(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
+    """Keep at most ``k`` counters by subtracting the (k+1)-th largest count from all."""
+    if len(counts) <= k:
+        return counts, 0
+    cut = int(counts.nlargest(k + 1).iloc[-1])
+    left = counts - cut
+    return left[left > 0], cut
+
+
+def task_summaries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """One summary per task: (item, count) rows plus one row carrying its decrement and row count."""
+    def run(batches):
+        summary = pd.Series(dtype="int64")
+        decrement = 0
+        rows = 0
+        for pdf in batches:
+            values = pdf[column].dropna().astype("int64")
+            rows += len(pdf)
+            summary = summary.add(values.value_counts(), fill_value=0).astype("int64")
+            summary, cut = reduce_counters(summary, k)
+            decrement += cut
+        out = pd.DataFrame({"item": summary.index.astype("int64"), "count": summary.values.astype("int64"),
+                            "decrement": 0, "rows": 0})
+        tail = pd.DataFrame({"item": [None], "count": [0], "decrement": [decrement], "rows": [rows]})
+        yield pd.concat([out, tail], ignore_index=True).astype({"count": "int64", "decrement": "int64",
+                                                                 "rows": "int64"})
+
+    return df.select(column).mapInPandas(run, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(df: DataFrame, column: str, min_share: float, limit: int, k: int = 2000) -> DataFrame:
+    """Items holding at least ``min_share`` of all rows, with upper-bound estimates.
+
+    Each estimate lies between the item's true count and that count plus
+    N/(k+1). Items are returned only when their estimate minus the total
+    decrement still reaches ``min_share`` of N, so no returned item is below
+    it; every item at least ``min_share`` + 1/(k+1) of N is returned. At most
+    ``limit`` items, largest first.
+    """
+    fs.work_root(df.sparkSession)
+    summaries = task_summaries(df, column, k).checkpoint()
+    totals = summaries.agg(F.sum("decrement").alias("d"), F.sum("rows").alias("n")).first()
+    decrement, n = int(totals["d"] or 0), int(totals["n"] or 0)
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
+    estimate = F.col("count") + F.lit(decrement)
+    hot = merged.where(F.col("count") >= F.lit(min_share * n))
+    return hot.select(F.col("item"), estimate.alias("estimate")).orderBy(
+        F.col("estimate").desc(), F.col("item")).limit(limit)

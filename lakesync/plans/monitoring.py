@@ -20,6 +20,7 @@ from lakesync.functions.text import (
 )
 from lakesync.operators.cdc import spread_row_number
 from lakesync.operators.frames import backfill_date_range as per_day_range
+from lakesync.operators.sketches import heavy_hitters
 from lakesync.plans.tables import read_table
 from lakesync.sources import fs
 
@@ -466,15 +467,13 @@ def approx_top_changed_positions(spark: SparkSession, data_dir: str, k: int = 20
                                  min_share: float = 0.005) -> DataFrame:
     """Heavy hitters: positions holding at least ``min_share`` of all change rows.
 
-    Counting is one pass with map-side combining, so each task holds one
-    counter per position it sees and spills beyond memory; the counts are
-    exact, which lies inside any heavy-hitter error bound.
+    One pass: each task keeps a Misra-Gries summary of at most 2,000 counters
+    and only those summaries are shuffled, so memory and shuffle size do not
+    grow with the number of distinct positions. Estimates are upper bounds
+    within 1/2001 of all rows of the true count.
     """
-    df = _changes(spark, data_dir)
-    total = df.count()
-    counts = df.groupBy("position_id").agg(F.count(F.lit(1)).alias("changes_estimate"))
-    hot = counts.where(F.col("changes_estimate") >= F.lit(min_share * total))
-    return hot.orderBy(F.col("changes_estimate").desc(), "position_id").limit(k)
+    hot = heavy_hitters(_changes(spark, data_dir), "position_id", min_share, k)
+    return hot.select(F.col("item").alias("position_id"), F.col("estimate").alias("changes_estimate"))
 
 
 def sample_changes_for_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01,

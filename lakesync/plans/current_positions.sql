@@ -7,6 +7,7 @@ WITH versions AS (
            'R' AS op, sys_commit_timestamp AS ts, landing_file AS file_name,
            '2024-02-29' AS file_date, 0 AS side
     FROM position_snapshot
+    WHERE TRUE /* full-load rows */
     UNION ALL
     SELECT position_id, fund_id, asset_code, asset_class, position_date, processing_date,
            quantity, unit_price, net_value, accrued_fee, issuer, description, maturity_date,
@@ -17,6 +18,7 @@ WITH versions AS (
                           regexp_extract(landing_file, '(\d{4})/(\d{2})/(\d{2})/', 3)) AS file_date,
            1 AS side
     FROM position_changes
+    WHERE TRUE /* change rows */
 ),
 cleaned AS (
     SELECT CAST(position_id AS BIGINT) AS position_id,

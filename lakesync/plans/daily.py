@@ -236,3 +236,25 @@ def raw_to_trusted_daily(spark: SparkSession, data_dir: str, start: str = "2024-
         size = run[3]
         runs.append(run)
     return spark.createDataFrame(runs, RUN_SCHEMA)
+
+
+# The full-load extract stamped for the raw zone on run day 2024-03-01 (clock at its midnight UTC).
+LAND_FULL_TO_RAW_SQL = """
+SELECT 'R' AS sys_operation, TIMESTAMPTZ '2024-03-01 00:00:00+00' AS sys_commit_time, landing_file AS sys_file_name,
+       position_id, fund_id, asset_code, asset_class, CAST(position_date AS VARCHAR) AS position_date,
+       CAST(processing_date AS VARCHAR) AS processing_date, quantity, unit_price, net_value, accrued_fee, issuer,
+       description, CAST(maturity_date AS VARCHAR) AS maturity_date, rating, sys_commit_timestamp,
+       '2024-02-29' AS sys_file_date
+FROM position_snapshot
+"""
+
+# The 2024-03-15 landing day stamped for the raw zone (clock at its midnight UTC).
+LAND_MARCH_15_TO_RAW_SQL = """
+SELECT TIMESTAMPTZ '2024-03-15 00:00:00+00' AS sys_commit_time, landing_file AS sys_file_name, position_id,
+       Op AS sys_operation, sys_commit_timestamp, fund_id, asset_code, asset_class,
+       CAST(position_date AS VARCHAR) AS position_date, CAST(processing_date AS VARCHAR) AS processing_date,
+       quantity, unit_price, net_value, accrued_fee, issuer, description,
+       CAST(maturity_date AS VARCHAR) AS maturity_date, cost_center, transact_id, '2024-03-15' AS sys_file_date
+FROM position_changes
+WHERE starts_with(landing_file, 'positions/2024/03/15/')
+"""

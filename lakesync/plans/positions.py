@@ -268,3 +268,37 @@ FROM (
 ) current_positions
 GROUP BY 1, 2
 """
+
+
+def positions_sql(full_load_rows: str = "TRUE", change_rows_where: str = "TRUE") -> str:
+    """The current-positions statement over a subset of the versions (DuckDB conditions)."""
+    return (CURRENT_POSITIONS_SQL
+            .replace("WHERE TRUE /* full-load rows */", f"WHERE {full_load_rows}")
+            .replace("WHERE TRUE /* change rows */", f"WHERE {change_rows_where}"))
+
+
+# The first load: the full-load extract alone.
+INITIAL_POSITIONS_SQL = positions_sql(change_rows_where="FALSE")
+# The state after merging the 2024-03-15 landing day into the first load.
+POSITIONS_AFTER_MARCH_15_SQL = positions_sql(change_rows_where="starts_with(landing_file, 'positions/2024/03/15/')")
+# The state as it stood at 2024-04-01 00:00:00 UTC.
+POSITIONS_AT_APRIL_1_SQL = positions_sql(
+    full_load_rows="sys_commit_timestamp <= TIMESTAMPTZ '2024-04-01 00:00:00+00'",
+    change_rows_where="sys_commit_timestamp IS NOT NULL AND sys_commit_timestamp <= TIMESTAMPTZ '2024-04-01 00:00:00+00'")
+
+# Keys the change log added, removed or changed relative to the first load.
+RECONCILE_WITH_FULL_LOAD_SQL = f"""
+WITH old AS ({INITIAL_POSITIONS_SQL}), new AS ({CURRENT_POSITIONS_SQL})
+SELECT coalesce(new.position_id, old.position_id) AS position_id,
+       CASE WHEN old.position_id IS NULL THEN 'added' WHEN new.position_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS status
+FROM old FULL OUTER JOIN new ON old.position_id = new.position_id
+WHERE old.position_id IS NULL OR new.position_id IS NULL
+   OR old.fund_id IS DISTINCT FROM new.fund_id OR old.asset_code IS DISTINCT FROM new.asset_code
+   OR old.asset_class IS DISTINCT FROM new.asset_class OR old.position_date IS DISTINCT FROM new.position_date
+   OR old.processing_date IS DISTINCT FROM new.processing_date OR old.quantity IS DISTINCT FROM new.quantity
+   OR old.unit_price IS DISTINCT FROM new.unit_price OR old.net_value IS DISTINCT FROM new.net_value
+   OR old.accrued_fee IS DISTINCT FROM new.accrued_fee OR old.issuer IS DISTINCT FROM new.issuer
+   OR old.description IS DISTINCT FROM new.description OR old.maturity_date IS DISTINCT FROM new.maturity_date
+   OR old.rating IS DISTINCT FROM new.rating
+"""

@@ -188,3 +188,40 @@ def proposal_approval_model(spark: SparkSession, data_dir: str, model_dir: str |
     fs.write_marker(spark, f"{out}/metrics.json", json.dumps({"test_auc": auc}))
     scored = model.transform(frame)
     return scored.select("id", vector_to_array("probability")[1].alias("p_approve"))
+
+
+# Backfill rules in DuckDB terms: integer text canonicalised or '', and date-times
+# 'yyyy-MM-dd HH:mm:ss' (fraction dropped) or NULL.
+_INT_SQL = ("coalesce(CASE WHEN regexp_matches({c}, '^\\s*[+-]?[0-9]+\\s*$') "
+            "THEN CAST(TRY_CAST(trim({c}, ' \t\n\r') AS BIGINT) AS VARCHAR) END, '')")
+_DATETIME_SQL = ("CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?$') "
+                 "AND try_strptime(substr({c}, 1, 10) || ' ' || substr({c}, 12, 8), '%Y-%m-%d %H:%M:%S') IS NOT NULL "
+                 "THEN substr({c}, 1, 10) || ' ' || substr({c}, 12, 8) END")
+
+# Milestones made safe for a quoted export.
+CLEAN_QUOTED_TEXT_SQL = r"""
+SELECT id, substr(replace(regexp_replace(milestones, '[\r\n\t]', ' ', 'g'), '"', ''), 1, 16380) AS milestones_clean
+FROM proposal_dump
+"""
+
+# Approval counts and rate per product and month of the backfilled creation time.
+PROPOSAL_APPROVAL_RATES_SQL = f"""
+WITH b AS (SELECT produto, substr({_DATETIME_SQL.format(c="created")}, 1, 7) AS month,
+                  {_INT_SQL.format(c="aprovado")} AS aprovado FROM proposal_dump)
+SELECT produto, month, count(*) AS proposals,
+       count(*) FILTER (WHERE aprovado = '1') AS approved, count(*) FILTER (WHERE aprovado = '0') AS rejected,
+       count(*) - count(*) FILTER (WHERE aprovado IN ('0', '1')) AS unknown,
+       CASE WHEN count(*) FILTER (WHERE aprovado IN ('0', '1')) > 0
+            THEN count(*) FILTER (WHERE aprovado = '1') / count(*) FILTER (WHERE aprovado IN ('0', '1'))::DOUBLE
+       END AS approval_rate
+FROM b GROUP BY 1, 2
+"""
+
+# Non-blank raw values that the backfill's integer and date-time rules cannot read.
+PROPOSAL_CAST_REJECTS_SQL = " UNION ALL ".join(
+    [f"SELECT id, '{c}' AS column_name, {c} AS raw_value FROM proposal_dump "
+     f"WHERE {c} IS NOT NULL AND trim({c}, ' \t\n\r') <> '' AND {_INT_SQL.format(c=c)} = ''"
+     for c in INTEGER_COLUMNS if c != "id"]
+    + [f"SELECT id, '{c}' AS column_name, {c} AS raw_value FROM proposal_dump "
+       f"WHERE {c} IS NOT NULL AND trim({c}, ' \t\n\r') <> '' AND ({_DATETIME_SQL.format(c=c)}) IS NULL"
+       for c in DATETIME_COLUMNS])

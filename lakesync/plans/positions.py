@@ -246,23 +246,29 @@ def approx_net_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         "fund_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
+# Fixed-point type for sums that must not depend on the order of addition.
+EXACT_SUM_TYPE = "decimal(38,6)"
+
+
 def current_rows_by_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many current positions (and how much net value) each landing file supplied.
 
     Every current row keeps the file its winning version landed in, so this
     shows which deliveries a reload or a reprocessing would touch. One
-    aggregation over the merged state, combined map-side.
+    aggregation over the merged state, combined map-side. The sum is taken
+    in fixed point, so it does not depend on the order rows are added in.
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     state = merged_state(snapshot, changes, contract)
+    exact = F.sum(F.col("net_value").cast(EXACT_SUM_TYPE)).cast("double")
     return state.groupBy(F.col("sys_file_name").alias("landing_file"),
                          F.col("sys_file_date").alias("landing_day")).agg(
-        F.count(F.lit(1)).alias("positions"), F.sum("net_value").alias("net_value_sum"))
+        F.count(F.lit(1)).alias("positions"), exact.alias("net_value_sum"))
 
 
 CURRENT_ROWS_BY_LANDING_FILE_SQL = f"""
 SELECT sys_file_name AS landing_file, sys_file_date AS landing_day, count(*) AS positions,
-       sum(net_value) AS net_value_sum
+       CAST(sum(CAST(net_value AS DECIMAL(38, 6))) AS DOUBLE) AS net_value_sum
 FROM (
 {CURRENT_POSITIONS_SQL}
 ) current_positions

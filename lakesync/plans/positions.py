@@ -51,6 +51,15 @@ FULL_LOAD_RUN_DAY = "2024-03-01"
 # tables: what merge_change_log returns, written independently for tests.
 CURRENT_POSITIONS_SQL = (Path(__file__).parent / "current_positions.sql").read_text()
 
+# Money sums are taken in this fixed-point type and returned as double, so a
+# sum does not depend on the order a distributed aggregation adds rows in.
+EXACT_SUM_TYPE = "decimal(38,6)"
+
+
+def exact_sum(column: str) -> Column:
+    return F.sum(F.col(column).cast(EXACT_SUM_TYPE)).cast("double")
+
+
 SYSTEM_TYPES = {
     "sys_commit_time": T.TimestampType(),
     "sys_file_date": T.StringType(),
@@ -188,14 +197,14 @@ def fund_positions_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The state is aggregated per fund first (partial aggregation absorbs a fund
     holding a large share of positions), then joined to the fund register;
-    funds without positions get 0 and NULL sums.
+    funds without positions get 0 and NULL sums. Sums are exact (fixed point).
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     state = merged_state(snapshot, changes, contract)
     per_fund = state.groupBy(F.col("fund_id").cast("bigint").alias("fund_id")).agg(
         F.count(F.lit(1)).alias("positions"),
-        F.sum("net_value").alias("net_value_sum"),
-        F.sum("accrued_fee").alias("accrued_fee_sum"),
+        exact_sum("net_value").alias("net_value_sum"),
+        exact_sum("accrued_fee").alias("accrued_fee_sum"),
     )
     funds = read_table(spark, data_dir, "funds").select("fund_id", F.trim("fund_name").alias("fund_name"))
     out = funds.join(per_fund, "fund_id", "left")
@@ -246,10 +255,6 @@ def approx_net_value_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         "fund_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-# Fixed-point type for sums that must not depend on the order of addition.
-EXACT_SUM_TYPE = "decimal(38,6)"
-
-
 def current_rows_by_landing_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many current positions (and how much net value) each landing file supplied.
 
@@ -260,10 +265,9 @@ def current_rows_by_landing_file(spark: SparkSession, data_dir: str) -> DataFram
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     state = merged_state(snapshot, changes, contract)
-    exact = F.sum(F.col("net_value").cast(EXACT_SUM_TYPE)).cast("double")
     return state.groupBy(F.col("sys_file_name").alias("landing_file"),
                          F.col("sys_file_date").alias("landing_day")).agg(
-        F.count(F.lit(1)).alias("positions"), exact.alias("net_value_sum"))
+        F.count(F.lit(1)).alias("positions"), exact_sum("net_value").alias("net_value_sum"))
 
 
 CURRENT_ROWS_BY_LANDING_FILE_SQL = f"""
@@ -308,3 +312,16 @@ WHERE old.position_id IS NULL OR new.position_id IS NULL
    OR old.description IS DISTINCT FROM new.description OR old.maturity_date IS DISTINCT FROM new.maturity_date
    OR old.rating IS DISTINCT FROM new.rating
 """
+
+
+# Live positions and their value per registered fund.
+FUND_POSITIONS_CURRENT_SQL = f"""
+WITH cur AS ({CURRENT_POSITIONS_SQL}),
+per AS (SELECT CAST(fund_id AS BIGINT) AS fund_id, count(*) AS positions,
+               CAST(sum(CAST(net_value AS DECIMAL(38, 6))) AS DOUBLE) AS net_value_sum,
+               CAST(sum(CAST(accrued_fee AS DECIMAL(38, 6))) AS DOUBLE) AS accrued_fee_sum
+        FROM cur GROUP BY 1)
+SELECT f.fund_id, trim(f.fund_name) AS fund_name, coalesce(per.positions, 0) AS positions,
+       per.net_value_sum, per.accrued_fee_sum
+FROM funds f LEFT JOIN per ON per.fund_id = f.fund_id
+"""

@@ -482,3 +482,16 @@ def sample_changes_for_audit(spark: SparkSession, data_dir: str, fraction: float
     df = _changes(spark, data_dir)
     return df.sample(withReplacement=False, fraction=fraction, seed=seed).select(
         "Op", "sys_commit_timestamp", "position_id", "net_value", "landing_file")
+
+
+# Name, type and non-null count of each column of the change table, in table order.
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS ordinal, '{name}' AS column_name, '{kind}' AS data_type, count({name}) AS non_null, "
+    f"count(*) AS rows FROM position_changes"
+    for i, (name, kind) in enumerate([
+        ("position_id", "bigint"), ("Op", "string"), ("sys_commit_timestamp", "timestamp"), ("fund_id", "bigint"),
+        ("asset_code", "string"), ("asset_class", "string"), ("position_date", "date"),
+        ("processing_date", "date"), ("quantity", "double"), ("unit_price", "double"), ("net_value", "double"),
+        ("accrued_fee", "decimal(19,4)"), ("issuer", "string"), ("description", "string"),
+        ("maturity_date", "date"), ("cost_center", "string"), ("transact_id", "string"),
+        ("landing_file", "string")]))

@@ -225,3 +225,15 @@ PROPOSAL_CAST_REJECTS_SQL = " UNION ALL ".join(
     + [f"SELECT id, '{c}' AS column_name, {c} AS raw_value FROM proposal_dump "
        f"WHERE {c} IS NOT NULL AND trim({c}, ' \t\n\r') <> '' AND ({_DATETIME_SQL.format(c=c)}) IS NULL"
        for c in DATETIME_COLUMNS])
+
+
+# The backfilled dump in the raw target layout, loaded on 2024-03-01 from proposals.csv.
+BACKFILL_PROPOSALS_SQL = "SELECT " + ", ".join(
+    [(_DATETIME_SQL.format(c=c) if c in DATETIME_COLUMNS
+      else _INT_SQL.format(c=c) if c in INTEGER_COLUMNS
+      else f"substr(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), 1, 16380)" if c in LONG_TEXT_COLUMNS
+      else c) + f" AS {c}"
+     for c in TARGET_COLUMNS[:25]]
+    + ["'2024-03-01 00:00:00' AS sys_commit_time", "'2024-03-01' AS sys_file_date",
+       "'proposals.csv' AS sys_file_name", "'r' AS sys_operation", "'2024-03-01 00:00:00' AS sys_commit_timestamp",
+       "'1' AS sys_transaction_id", "'1' AS id_controle_data_lake"]) + " FROM proposal_dump"

@@ -94,3 +94,54 @@ def test_retention_removes_only_own_older_versions(spark):
         table.publish(spark.range(n))
     assert table.versions() == [1, 4, 5]
     assert table.read().count() == 5
+
+
+def python_replay(snapshot, changes, remember_deletes=False):
+    """The daily job, one landing day at a time, in plain Python; keys with exact ties are reported apart."""
+    def ms(ts):
+        return ts.replace(microsecond=ts.microsecond // 1000 * 1000) if ts is not None else None
+
+    state, tied = {}, set()
+    for r in snapshot:
+        state[r["position_id"]] = ("R", ms(r["sys_commit_timestamp"]), 0, "2024-02-29", r["landing_file"],
+                                   r["net_value"])
+    days = sorted({"-".join(r["landing_file"].split("/")[1:4]) for r in changes})
+    for day in days:
+        batch = {}
+        for r in changes:
+            if "-".join(r["landing_file"].split("/")[1:4]) == day:
+                batch.setdefault(r["position_id"], []).append(
+                    (r["Op"], r["sys_commit_timestamp"], 1, day, r["landing_file"], r["net_value"]))
+        for key, rows in batch.items():
+            cands = rows + ([state[key]] if key in state else [])
+
+            def order(v):
+                return (v[1] is not None, v[1].timestamp() if v[1] else 0, v[2], v[3], v[4])
+
+            cands.sort(key=order, reverse=True)
+            if len(cands) > 1 and order(cands[0]) == order(cands[1]):
+                tied.add(key)
+            win = cands[0]
+            if win[0] is None or win[0] == "D":
+                if remember_deletes:
+                    state[key] = (win[0], ms(win[1]), 0, win[3], win[4], win[5])
+                else:
+                    state.pop(key, None)
+            else:
+                state[key] = (win[0], ms(win[1]), 0, win[3], win[4], win[5])
+    live = {k: v for k, v in state.items() if v[0] is not None and v[0] != "D"}
+    return live, tied
+
+
+@pytest.mark.parametrize("tombstones", [False, True])
+def test_replays_match_a_plain_python_fold(spark, tombstones):
+    snapshot = spark.read.parquet(f"{DATA}/position_snapshot.parquet").collect()
+    changes = spark.read.parquet(f"{DATA}/position_changes.parquet").collect()
+    want, tied = python_replay(snapshot, changes, remember_deletes=tombstones)
+    job = daily.merge_with_tombstones if tombstones else daily.replay_change_log
+    got = {r["position_id"]: (r["sys_operation"], r["sys_file_name"], r["net_value"])
+           for r in job(spark, DATA).collect()}
+    want = {k: (v[0], v[4], v[5]) for k, v in want.items()}
+    keys = (set(got) | set(want)) - tied
+    assert {k: got.get(k) for k in keys} == {k: want.get(k) for k in keys}
+    assert len(keys) > 100

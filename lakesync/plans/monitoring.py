@@ -362,7 +362,8 @@ def position_history_intervals(spark: SparkSession, data_dir: str, bucket_second
              F.col("net_value").asc_nulls_first()]
     local = versions.withColumn(
         "_next", F.lead("valid_from").over(Window.partitionBy("position_id", "_bucket").orderBy(*order)))
-    firsts = versions.groupBy("position_id", "_bucket").agg(F.min("valid_from").alias("_first"))
+    # Aggregating the windowed rows reuses their (position, bucket) partitioning: no new shuffle.
+    firsts = local.groupBy("position_id", "_bucket").agg(F.min("valid_from").alias("_first"))
     nexts = firsts.select(
         "position_id", "_bucket",
         F.lead("_first").over(Window.partitionBy("position_id").orderBy("_bucket")).alias("_next_bucket"))

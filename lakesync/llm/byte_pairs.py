@@ -3,7 +3,8 @@
 A text is cut into pieces by the vocabulary's split pattern. The bytes of a
 piece form a doubly linked list of symbols. A queue hands out the adjacent pairs
 by merge rank; an entry whose symbols have changed since it was queued is
-skipped. Each worker remembers the pieces it has met, up to ``REMEMBERED``.
+skipped. Each worker process remembers the pieces it has met, up to
+``REMEMBERED``, from one task to the next.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-REMEMBERED = 250_000
+REMEMBERED = 600_000
 
 WHITE = "\t-\r \x85\xa0"
 LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
@@ -131,7 +132,8 @@ def encode(docs: DataFrame, vocabulary: dict, id_col: str = "doc_id", text_col:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value.setdefault("encoder", None) or Encoder(shared.value)
+        shared.value["encoder"] = encoder
         for batch in rows:
             found = [np.array(encoder.encode(t.as_py() or ""), dtype=np.int32) for t in batch.column("text")]
             offsets = np.append(0, np.cumsum([len(f) for f in found])).astype(np.int32)

@@ -186,7 +186,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
     bounds = found.join(mixed, "anchor").join(first.select("anchor", "content", "source"), ["anchor", "content"]).where(
         F.struct("id", "start") == F.col("source"))
-    _, edges = earlier_places(segment_windows(bounds, docs, window).checkpoint())
+    _, edges = earlier_places(segment_windows(bounds, docs, window))
     place = ["source.id as source_id", "source.start as source_start"]
     matches = copies.selectExpr("id", "start", f"windows + {window - 1} as length", *place).union(
         edges.selectExpr("id", "start", f"{window} as length", *place))

@@ -186,11 +186,11 @@ def spans_of(found: W.Words, hits: np.ndarray, n: int) -> list[list[dict]]:
     return out
 
 
-def score_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id, ``score`` (0 to 1) and ``spans`` (toxic words, character offsets) of every document.
+def score_toxicity(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> DataFrame:
+    """Add ``score`` (0 to 1) and ``spans`` (toxic words, character offsets) to every row.
 
     Only the text is used. A null or empty text gets the score of a text without
-    toxic words. One row per input row.
+    toxic words. Columns named ``score`` or ``spans`` are replaced.
     """
     used = np.flatnonzero(tagger.weights)
     shared = docs.sparkSession.sparkContext.broadcast((used, tagger.weights[used].astype(np.float32)))
@@ -201,19 +201,20 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text
         weights[shared.value[0]] = shared.value[1]
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         for batch in rows:
-            for begin, end in W.slices(batch.column("text")):
+            for begin, end in W.slices(batch.column(text_col)):
                 n = end - begin
-                found = W.find_words(batch.column("text").slice(begin, n), lower=True)
+                found = W.find_words(batch.column(text_col).slice(begin, n), lower=True)
                 scores = weights[features(found, W.word_hashes(found))].sum(axis=1) + bias
                 odds = marginals(scores, found.first, moves)[2]
                 score = sigmoid(document_signals(odds, found.first) @ document[:2] + document[2])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(begin, n), pa.array(score), pa.array(spans_of(found, np.flatnonzero(odds > 0), n), kind)],
-                    names=["id", "score", "spans"])
+                    [*(batch.column(c).slice(begin, n) for c in kept), pa.array(score), pa.array(spans_of(found, np.flatnonzero(odds > 0), n), kind)],
+                    names=[*kept, "score", "spans"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, score double, spans {SPANS}").withColumnRenamed("id", id_col)
+    rows = docs.drop("score", "spans").withColumn(text_col, F.col(text_col).cast("string"))
+    kept = rows.columns
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    return rows.mapInArrow(run, f"{schema}, score double, spans {SPANS}")
 
 
 def is_held_out(id_col: str = "doc_id"):
@@ -224,5 +225,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels is never learned from."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    scored = score_toxicity(docs, fit_tagger(docs, labels.where(~is_held_out())))
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_tagger(docs, labels.where(~is_held_out())))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "spans")

@@ -7,8 +7,9 @@ replacements then differ in few steps. Hashing the words at a few random steps m
 such texts collide; ``REPEATS`` independent walks bring the chance of a collision
 near one. Colliding pairs are checked by their exact edit distance in words.
 
-Windows that cannot be near any item are left out first: an edit breaks two word
-pairs at most, so a near window keeps a known number of the items' word pairs.
+Windows that cannot be near any item are left out first: an edit breaks ``RUN`` runs of
+``RUN`` words at most, so a near window keeps a known number of the items' runs. Of
+windows that overlap almost wholly, those with the most runs are compared.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from lakesync.llm import words as W
 
 REPEATS = 16
 SAMPLED = 2
-MAX_CHANGED = 0.2
+MAX_CHANGED = 0.15
+RUN = 3
 ITEMS_AT_ONCE = 20_000
 """Items are shipped to the tasks in blocks of at most about this many."""
 FLAGS = 1 << 22
@@ -75,8 +77,8 @@ class Items:
         found = W.find_words(texts, lower=True)
         hashes = W.word_hashes(found)
         self.flags = np.zeros(FLAGS, dtype=bool)
-        pairs, _ = W.gram_hashes(hashes, found.first, 2)
-        self.flags[(pairs % np.uint64(FLAGS)).astype(np.int64)] = True
+        runs, _ = W.gram_hashes(hashes, found.first, RUN)
+        self.flags[(runs % np.uint64(FLAGS)).astype(np.int64)] = True
         self.groups = {}
         sizes = np.diff(found.first)
         for n in np.unique(sizes[sizes > 0]).tolist():
@@ -88,21 +90,33 @@ class Items:
                 for k, key in enumerate(embedded(rows, walk).tolist()):
                     table.setdefault(key, []).append(k)
                 tables.append((walk, table))
-            self.groups[n] = [ids[i] for i in own], rows, tables
+            marks = np.zeros(1 << 16, dtype=bool)
+            if n >= RUN:
+                starts = (found.first[own][:, None] + np.arange(n - RUN + 1)).ravel()
+                marks[(W.range_hashes(hashes, starts, starts + RUN, W.GRAM_BASE) & np.uint64(65535)).astype(np.int64)] = True
+            self.groups[n] = [ids[i] for i in own], rows, tables, marks
 
     def matches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first word, words, distance) of windows near an item."""
-        pairs, at = W.gram_hashes(hashes, first, 2)
+        runs, at = W.gram_hashes(hashes, first, RUN)
         hit = np.zeros(len(hashes) + 1, dtype=np.int64)
-        hit[at + 1] = self.flags[(pairs % np.uint64(FLAGS)).astype(np.int64)]
+        hit[at + 1] = self.flags[(runs % np.uint64(FLAGS)).astype(np.int64)]
         hits = np.cumsum(hit)
         last = np.repeat(first[1:], np.diff(first))
-        for n, (ids, rows, tables) in self.groups.items():
+        low = np.zeros(len(hashes), dtype=np.int64)
+        low[at] = (runs & np.uint64(65535)).astype(np.int64)
+        for n, (ids, rows, tables, marks) in self.groups.items():
             most = int(MAX_CHANGED * n)
             if len(hashes) < n:
                 continue
-            near = np.flatnonzero(hits[n - 1 : len(hashes)] - hits[: len(hashes) - n + 1] >= n - 1 - 2 * most - (most > 0))
+            own = max(n - RUN + 1, 0)
+            kept = hits[own : len(hashes) - n + 1 + own] - hits[: len(hashes) - n + 1]
+            near = np.flatnonzero(kept >= own - RUN * most)
             near = near[near + n <= last[near]]
+            # Of those, the ones with runs of items of just this length.
+            near = near[marks[low[near[:, None] + np.arange(own)]].sum(axis=1) >= own - RUN * most]
+            for step in range(1, most + 2):
+                near = near[(kept[near] >= kept[np.maximum(near - step, 0)]) & (kept[near] >= kept[np.minimum(near + step, len(kept) - 1)])]
             if not len(near):
                 continue
             windows = hashes[near[:, None] + np.arange(n)]
@@ -112,14 +126,15 @@ class Items:
                     for item in table.get(key, ()):
                         if (i, item) not in tried:
                             tried.add((i, item))
-                            distance = edit_distance(rows[item].tolist(), windows[i].tolist(), most)
+                            same = np.array_equal(rows[item], windows[i])
+                            distance = 0 if same else edit_distance(rows[item].tolist(), windows[i].tolist(), most)
                             if distance <= most:
                                 text = int(np.searchsorted(first, near[i], side="right")) - 1
                                 yield text, ids[item], int(near[i] - first[text]), n, distance
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
-    """Documents that hold a benchmark item with at most a fifth of its words changed.
+    """Documents that hold a benchmark item with at most ``MAX_CHANGED`` of its words changed.
 
     One row per document and item: the ids, ``start`` and ``words`` of the nearest
     window, and its ``distance`` in words. Words are split at ASCII white space and A-Z

@@ -163,7 +163,9 @@ def parse(docs: DataFrame, matches: DataFrame) -> DataFrame:
                 names=["id", "n_words", "n_removed", "factors", "kept_text"])
 
     found = matches.groupBy("id").agg(F.collect_list(F.struct("start", "length", "source_id", "source_start")).alias("matches"))
-    return docs.join(found, "id", "left").select("id", "text", "matches").mapInArrow(run, PARSED)
+    known = docs.where("id is not null").join(found, "id", "left").select("id", "text", "matches")
+    nameless = docs.where("id is null").select("id", "text", F.lit(None).cast(found.schema["matches"].dataType).alias("matches"))
+    return known.union(nameless).mapInArrow(run, PARSED)
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,7 +183,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     every = segments(docs.where("id is not null"), window)
     common = every.groupBy("anchor").count().where("count > 1").select("anchor")
-    found = every.join(common, "anchor").checkpoint()
+    path = fs.new_work_dir(docs.sparkSession, "segments")
+    every.join(common, "anchor").write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
     first, copies = earlier_places(found)
     mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
     bounds = found.join(mixed, "anchor").join(first.select("anchor", "content", "source"), ["anchor", "content"]).where(

@@ -30,6 +30,7 @@ MIN_DOCUMENTS = 6
 MIN_SHARE = 0.9
 TOLERANCE = 1e-6
 THRESHOLD = 0.3
+DOUBT = -2.0
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -131,8 +132,11 @@ def fit_chain(columns: np.ndarray, first: np.ndarray, tags: np.ndarray, steps: i
 
 
 def document_signals(odds: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """What the marginals say about each document: expected number of toxic words and their share."""
-    chance = np.where(odds > -6, sigmoid(odds), 0.0)
+    """What the marginals say about each document: expected number of toxic words and their share.
+
+    Words below ``DOUBT`` don't count, or very long clean texts would add up to a toxic one.
+    """
+    chance = np.where(odds > DOUBT, sigmoid(odds), 0.0)
     total = np.diff(np.append(0, np.cumsum(chance))[first])
     return np.stack([np.minimum(total, 2.0), 20 * total / np.maximum(np.diff(first), 20)], axis=1)
 

@@ -110,8 +110,9 @@ def segment_windows(places: DataFrame, docs: DataFrame, window: int) -> DataFram
 def earlier_places(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """First places of each content, and the rows that have an earlier place, with it."""
     key = ["anchor", "content"]
-    first = found.groupBy(*key).agg(F.min(F.struct("id", "start")).alias("source"), F.count("*").alias("n"))
-    repeated = first.where("n > 1").drop("n")
+    windows = [F.first("windows").alias("windows")] if "windows" in found.columns else []
+    first = found.groupBy(*key).agg(F.min(F.struct("id", "start")).alias("source"), F.count("*").alias("n"), *windows)
+    repeated = first.where("n > 1").select(*key, "source")
     return first, found.join(repeated, key).where(F.struct("id", "start") > F.col("source"))
 
 
@@ -188,8 +189,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     found = docs.sparkSession.read.parquet(path)
     first, copies = earlier_places(found)
     mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
-    bounds = found.join(mixed, "anchor").join(first.select("anchor", "content", "source"), ["anchor", "content"]).where(
-        F.struct("id", "start") == F.col("source"))
+    bounds = first.join(mixed, "anchor").select("source.id", "source.start", "windows", "anchor")
     _, edges = earlier_places(segment_windows(bounds, docs, window))
     place = ["source.id as source_id", "source.start as source_start"]
     matches = copies.selectExpr("id", "start", f"windows + {window - 1} as length", *place).union(

@@ -101,7 +101,7 @@ def normalize_datetime_text(c: str | Column) -> Column:
     A 'T' separator and a fractional second are accepted; the fraction is
     dropped. The value must be a real calendar instant.
     """
-    pattern = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?$"
+    pattern = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?\z"
     c = col_of(c)
     text = F.concat(F.regexp_extract(c, pattern, 1), F.lit(" "), F.regexp_extract(c, pattern, 2))
     valid = c.rlike(pattern) & F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()

@@ -82,3 +82,9 @@ def test_truncate_millis_cuts(spark):
     ts = dt.datetime(2024, 3, 1, 0, 0, 0, 123999, tzinfo=dt.timezone.utc)
     got = spark.createDataFrame([(ts,)], "v timestamp").select(X.truncate_millis("v").alias("r")).first()["r"]
     assert got.microsecond == 123000
+
+
+def test_date_time_with_a_line_break_is_not_a_date_time(spark):
+    rows = spark.createDataFrame([("2024-03-01 10:00:00\n",), ("2024-03-01 10:00:00",)], "t string")
+    got = [r[0] for r in rows.select(X.normalize_datetime_text("t")).collect()]
+    assert got[0] is None and got[1] is not None

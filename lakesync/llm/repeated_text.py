@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakesync.llm import batches as B
 from lakesync.llm import words as W
-from lakesync.sources import fs
+from lakesync.llm.tables import stored
 
 ANCHOR = 6
 SEGMENT = "id long, start int, windows int, anchor long, content long"
@@ -180,17 +180,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     are returned whole and are no source for others. Rows that share an id are read
     as versions of one document: a place removed in one is removed in all.
     """
-    fs.work_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     every = segments(docs.where("id is not null"), window)
     common = every.groupBy("anchor").count().where("count > 1").select("anchor")
-    path = fs.new_work_dir(docs.sparkSession, "segments")
-    every.join(common, "anchor").write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
+    found = stored(every.join(common, "anchor"), "segments")
     first, copies = earlier_places(found)
     mixed = first.groupBy("anchor").count().where("count > 1").select("anchor")
     bounds = first.join(mixed, "anchor").select("source.id", "source.start", "windows", "anchor")
-    _, edges = earlier_places(segment_windows(bounds, docs, window))
+    _, edges = earlier_places(stored(segment_windows(bounds, docs, window), "windows"))
     place = ["source.id as source_id", "source.start as source_start"]
     matches = copies.selectExpr("id", "start", f"windows + {window - 1} as length", *place).union(
         edges.selectExpr("id", "start", f"{window} as length", *place))

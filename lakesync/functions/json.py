@@ -24,34 +24,36 @@ CORRUPT = "_corrupt_record"
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true"}
 
 
-def text_schema(fields: list[str]) -> T.StructType:
-    """A struct of string fields plus the corrupt-record marker."""
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
+def _whole_object(c: Column, fields: list[str]) -> Column:
+    """A struct of text fields; NULL unless the whole text is one well-formed JSON object.
+
+    Spark's reader stops at the end of the first value. The text is therefore read
+    as the first of two array elements, so anything that follows the object shows.
+    """
+    record = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+    schema = T.StructType([T.StructField("items", T.ArrayType(record)), T.StructField(CORRUPT, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"items":['), c, F.lit(",null]}")), schema, _OPTIONS)
+    ok = c.rlike(r"^\s*\{") & parsed[CORRUPT].isNull() & (F.size(parsed["items"]) == 2)
+    return F.when(ok, F.get(parsed["items"], F.lit(0)))
 
 
 def parse_object(c: str | Column, fields: list[str]) -> Column:
     """Top-level fields of a JSON object as text (objects and arrays as their JSON text).
 
-    The result is NULL unless the value is one well-formed JSON object;
+    The result is NULL unless the whole text is one well-formed JSON object;
     single-quoted names and strings are accepted, Python literals are not.
     """
-    c = col_of(c)
-    parsed = F.from_json(c, text_schema(fields), _OPTIONS)
-    ok = c.rlike(r"^\s*\{") & parsed.isNotNull() & parsed[CORRUPT].isNull()
-    return F.when(ok, F.struct(*[parsed[f].alias(f) for f in fields]))
+    return _whole_object(col_of(c), fields)
 
 
 def is_json_object(c: str | Column) -> Column:
-    """True when the text is one well-formed JSON object (single quotes allowed)."""
-    c = col_of(c)
-    parsed = F.from_json(c, text_schema([]), _OPTIONS)
-    return F.coalesce(c.rlike(r"^\s*\{") & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    """True when the whole text is one well-formed JSON object (single quotes allowed)."""
+    return _whole_object(col_of(c), ["_any"]).isNotNull()
 
 
-def json_path(c: str | Column, path: str) -> Column:
-    """Text at a JSON path of a well-formed object (strings unquoted, escapes decoded)."""
-    c = col_of(c)
-    return F.when(is_json_object(c), F.get_json_object(c, path))
+def json_integer(c: str | Column, field: str) -> Column:
+    """A top-level field that is written as an integer; NULL for text, fractions and anything else."""
+    return F.from_json(col_of(c), T.StructType([T.StructField(field, T.LongType())]), {"allowSingleQuotes": "true"})[field]
 
 
 def _literal_to_json(text):
@@ -79,13 +81,6 @@ def _dicts_to_json(texts: pd.Series) -> pd.Series:
 python_dict_to_json = F.pandas_udf(_dicts_to_json, T.StringType()).asNondeterministic()
 
 
-def dict_text_as_json(c: str | Column) -> Column:
-    """JSON object text for a JSON object or a Python dict literal, else NULL."""
-    c = col_of(c)
-    ok = is_json_object(c)
-    return F.when(ok, c).otherwise(python_dict_to_json(F.when(~ok, c)))
-
-
 def json_bool(c: Column) -> Column:
     """A JSON boolean read as text ('true' / 'false') to a boolean; anything else NULL."""
     return F.when(c == "true", F.lit(True)).when(c == "false", F.lit(False))
@@ -127,8 +122,3 @@ def with_payload_record(df: DataFrame, text: str, out: str = "rec") -> DataFrame
         ),
     )
     return staged.withColumn(out, record).drop(ok, js, top, iss, ext)
-
-
-def rows_to_json(columns: list[str]) -> Column:
-    """One JSON object per row with keys sorted by name and NULLs written as null."""
-    return F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(columns)]), {"ignoreNullFields": "false"})

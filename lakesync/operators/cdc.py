@@ -85,11 +85,6 @@ def merge_changes(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return drop_deletes(newest_versions(stored, batch, keys))
 
 
-# Most distinct keys a batch may have for its key list to be sent to every
-# task (8 bytes a key plus overhead: tens of megabytes at this limit).
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -98,51 +93,36 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column
     return cond
 
 
-def split_by_batch_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str],
-                        key_limit: int = BROADCAST_KEY_LIMIT) -> tuple[DataFrame, DataFrame] | None:
-    """(stored rows whose key the batch does not touch, stored rows it touches), or None.
+def split_by_batch_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Stored rows whose key the batch does not touch, and those it touches.
 
-    The batch's distinct keys are counted first; only when they are at most
-    ``key_limit`` are they broadcast, so the stored side is split map-side
-    without a shuffle. Keys compare NULL-safely (a NULL key is one group).
+    Spark sends the batch's keys to every task when their size allows, which
+    leaves the stored rows in place, and shuffles both sides otherwise. Keys
+    compare NULL-safely (a NULL key is one group).
     """
-    batch_keys = batch.select(*keys).distinct()
-    if batch_keys.count() > key_limit:
-        return None
-    bk = F.broadcast(batch_keys)
-    untouched = stored.join(bk, _key_match(stored, bk, keys), "left_anti")
-    touched = stored.join(bk, _key_match(stored, bk, keys), "left_semi")
-    return untouched, touched
+    touched = batch.select(*keys).distinct()
+    same = _key_match(stored, touched, keys)
+    return stored.join(touched, same, "left_anti"), stored.join(touched, same, "left_semi")
 
 
-def merge_into(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-               key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def merge_into(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``merge_changes`` for a batch that touches a small part of a large stored table.
 
-    Stored rows of keys outside the batch pass through unchanged without a
-    shuffle; only the touched keys and the batch are ranked. Batches with
-    more than ``key_limit`` distinct keys use the full merge.
+    Only the touched keys and the batch are ranked; other stored rows pass through.
     """
     if stored is None:
         return merge_changes(None, batch, keys)
-    parts = split_by_batch_keys(stored, batch, keys, key_limit)
-    if parts is None:
-        return merge_changes(stored, batch, keys)
-    untouched, touched = parts
+    untouched, touched = split_by_batch_keys(stored, batch, keys)
     return untouched.select(*batch.columns).unionByName(merge_changes(touched, batch, keys))
 
 
 def merge_into_keeping_tombstones(live: DataFrame | None, tombstones: DataFrame | None, batch: DataFrame,
-                                  keys: Sequence[str], key_limit: int = BROADCAST_KEY_LIMIT
-                                  ) -> tuple[DataFrame, DataFrame]:
+                                  keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """``merge_keeping_tombstones`` that re-ranks only the keys the batch touches."""
     if live is None and tombstones is None:
         return merge_keeping_tombstones(None, None, batch, keys)
     stored = live if tombstones is None else (tombstones if live is None else live.unionByName(tombstones))
-    parts = split_by_batch_keys(stored, batch, keys, key_limit)
-    if parts is None:
-        return merge_keeping_tombstones(live, tombstones, batch, keys)
-    untouched, touched = parts
+    untouched, touched = split_by_batch_keys(stored, batch, keys)
     state = untouched.select(*batch.columns).unionByName(newest_versions(touched, batch, keys))
     return split_tombstones(state)
 

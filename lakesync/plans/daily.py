@@ -214,7 +214,7 @@ def raw_to_trusted_run(spark: SparkSession, raw_root: str, table: VersionedTable
     if not contract.keys:
         return (day, "skipped_no_key", batch_rows, target_rows)
     batch = to_trusted(raw, contract)
-    status = "first_load" if current is None else "merged"
+    status = "merged" if target_rows else "first_load"
     table.publish(merge_into(current, batch, contract.keys), note=day)
     return (day, status, batch_rows, table.read().count())
 

@@ -479,10 +479,14 @@ def approx_top_changed_positions(spark: SparkSession, data_dir: str, k: int = 20
 
 def sample_changes_for_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                              seed: int = 20240301) -> DataFrame:
-    """A repeatable Bernoulli sample of change rows: each kept with probability ``fraction``."""
+    """A repeatable sample of change rows: each is kept with probability ``fraction``.
+
+    A hash of the seed and the row's place in its file decides, so the sample does
+    not depend on how many tasks read the table.
+    """
     df = _changes(spark, data_dir)
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "Op", "sys_commit_timestamp", "position_id", "net_value", "landing_file")
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return df.where(F.pmod(place, F.lit(1 << 31)) < fraction * (1 << 31)).select(*df.columns)
 
 
 # Name, type and non-null count of each column of the change table, in table order.

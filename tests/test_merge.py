@@ -154,17 +154,22 @@ def test_truncation_happens_after_ranking(spark):
     assert out.select(F.col("sys_commit_timestamp")).count() == 1
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_merge_into_equals_full_merge(spark, limit):
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_merge_into_equals_full_merge(spark, broadcast_bytes):
     from lakesync.operators.cdc import merge_into, merge_into_keeping_tombstones
 
-    log = random_log(21, n=400, keys=40)
-    early = [r for r in log if r[5] < "2024-03-05"]
-    late = [r for r in log if r[5] >= "2024-03-05" and r[0] % 3 == 0] + [(None, "n", "1", "U", T1, "2024-03-06")]
-    stored = merge_changes(None, log_rows(spark, early), ["id"])
-    batch = log_rows(spark, late)
-    assert state(merge_into(stored, batch, ["id"], key_limit=limit)) == state(merge_changes(stored, batch, ["id"]))
-    live, dead = merge_keeping_tombstones(None, None, log_rows(spark, early), ["id"])
-    a_live, a_dead = merge_into_keeping_tombstones(live, dead, batch, ["id"], key_limit=limit)
-    b_live, b_dead = merge_keeping_tombstones(live, dead, batch, ["id"])
-    assert state(a_live) == state(b_live) and state(a_dead) == state(b_dead)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        log = random_log(21, n=400, keys=40)
+        early = [r for r in log if r[5] < "2024-03-05"]
+        late = [r for r in log if r[5] >= "2024-03-05" and r[0] % 3 == 0] + [(None, "n", "1", "U", T1, "2024-03-06")]
+        stored = merge_changes(None, log_rows(spark, early), ["id"])
+        batch = log_rows(spark, late)
+        assert state(merge_into(stored, batch, ["id"])) == state(merge_changes(stored, batch, ["id"]))
+        live, dead = merge_keeping_tombstones(None, None, log_rows(spark, early), ["id"])
+        a_live, a_dead = merge_into_keeping_tombstones(live, dead, batch, ["id"])
+        b_live, b_dead = merge_keeping_tombstones(live, dead, batch, ["id"])
+        assert state(a_live) == state(b_live) and state(a_dead) == state(b_dead)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -9,6 +9,7 @@ import tokenize
 
 import pytest
 
+from lakesync.functions.json import is_json_object, json_integer, parse_object
 from lakesync.plans import payloads
 from data_paths import sf_dir
 
@@ -110,7 +111,7 @@ def test_json_path_and_lenient(spark, table):
         g = lenient[row["payload_id"]]
         assert g["parsed"] == (d is not None), row["payload"]
         if d is not None:
-            assert g["zipcode"] == as_long(d.get("zipcode"))
+            assert g["zipcode"] == (d.get("zipcode") if type(d.get("zipcode")) is int else None)
             assert g["zip_code_type"] == as_text(d.get("zip_code_type"))
 
 
@@ -162,3 +163,17 @@ def test_explode_json_array(spark, table):
                          float(amount) if isinstance(amount, (int, float)) else None))
     assert sorted(got, key=null_safe) == sorted(want, key=null_safe)
     assert not any(isinstance(a, float) and math.isnan(a) for *_, a in got)
+
+
+def test_only_whole_objects_count(spark):
+    texts = ['{"city": "a"}', " {'city': 'a'} ", '{"city": "a"} junk', '{"city": "a"}, {"city": "b"}', '{"city": "a"}] x', '{"city": "a"',
+             '[{"city": "a"}]', "null", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = dict(df.select("i", parse_object("t", ["city"])["city"]).collect())
+    assert [got[i] for i in range(len(texts))] == ["a", "a"] + [None] * 8
+    assert [r[0] for r in df.orderBy("i").select(is_json_object("t")).collect()] == [True, True] + [False] * 8
+
+
+def test_integer_field_is_not_read_from_text(spark):
+    df = spark.createDataFrame([('{"z": 12}',), ('{"z": "12"}',), ('{"z": 1.5}',), ("{'z': 7}",)], "t string")
+    assert [r[0] for r in df.select(json_integer("t", "z")).collect()] == [12, None, None, 7]

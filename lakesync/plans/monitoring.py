@@ -20,7 +20,6 @@ from lakesync.functions.text import (
 )
 from lakesync.operators.cdc import spread_row_number
 from lakesync.operators.frames import backfill_date_range as per_day_range
-from lakesync.operators.sketches import heavy_hitters
 from lakesync.plans.tables import read_table
 from lakesync.sources import fs
 
@@ -464,17 +463,20 @@ def approx_distinct_positions_per_day(spark: SparkSession, data_dir: str, rsd: f
         F.approx_count_distinct("position_id", rsd).alias("positions_estimate"))
 
 
-def approx_top_changed_positions(spark: SparkSession, data_dir: str, k: int = 20,
-                                 min_share: float = 0.005) -> DataFrame:
-    """Heavy hitters: positions holding at least ``min_share`` of all change rows.
+def frequent_items(df: DataFrame, column: str, share: float, k: int, tracked: int = 20_000) -> DataFrame:
+    """The ``k`` most frequent values estimated to hold ``share`` of all rows or more: item, count.
 
-    One pass: each task keeps a Misra-Gries summary of at most 2,000 counters
-    and only those summaries are shuffled, so memory and shuffle size do not
-    grow with the number of distinct positions. Estimates are upper bounds
-    within 1/2001 of all rows of the true count.
+    One pass with a sketch of at most ``tracked`` items per task. An estimate is never
+    below the true count and exceeds it by less than 3.5 / ``tracked`` of all rows.
     """
-    hot = heavy_hitters(_changes(spark, data_dir), "position_id", min_share, k)
-    return hot.select(F.col("item").alias("position_id"), F.col("estimate").alias("changes_estimate"))
+    found = df.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(`{column}`, {k + 1}, {tracked})").alias("top"))
+    frequent = found.select("n", F.inline("top")).where(F.col("item").isNotNull() & (F.col("count") >= F.col("n") * share))
+    return frequent.orderBy(F.col("count").desc(), "item").limit(k).select("item", "count")
+
+
+def approx_top_changed_positions(spark: SparkSession, data_dir: str, k: int = 20, share: float = 0.0075) -> DataFrame:
+    """The positions changed most often, with estimated numbers of changes."""
+    return frequent_items(_changes(spark, data_dir), "position_id", share, k).toDF("position_id", "changes_estimate")
 
 
 def sample_changes_for_audit(spark: SparkSession, data_dir: str, fraction: float = 0.01,

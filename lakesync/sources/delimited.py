@@ -3,12 +3,15 @@
 Spark's CSV defaults trim values and read an empty field back as NULL. These
 options keep outer spaces, write NULL as ``\\N`` and the empty string as
 ``""``, double embedded quotes, and read quoted line breaks back as part of
-the value, so what is written is exactly what is read.
+the value. Text that looks like the NULL mark (backslashes, then ``N``) gets one
+more backslash on writing and loses it on reading, so what is written is exactly
+what is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIPE = "|"
@@ -39,9 +42,23 @@ READ_OPTIONS = {
 }
 
 
+def _map_text(df: DataFrame, change) -> DataFrame:
+    """Apply ``change`` to every text column."""
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
+def _mark_text(c: Column) -> Column:
+    return F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c)
+
+
+def _unmark_text(c: Column) -> Column:
+    return F.when(c.rlike(r"^\\{2,}N\z"), F.substring(c, 2, 1 << 30)).otherwise(c)
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = PIPE, mode: str = "overwrite") -> None:
     """Write delimited text with a header line of the column names, in parallel."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep).csv(path)
+    _map_text(df, _mark_text).write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType | list[str], sep: str = PIPE,
@@ -53,10 +70,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | list[s
     """
     if not isinstance(schema, T.StructType):
         schema = T.StructType([T.StructField(c, T.StringType()) for c in schema])
-    return (
+    rows = (
         spark.read.options(**READ_OPTIONS)
         .option("sep", sep)
         .option("multiLine", "true" if multi_line else "false")
         .schema(schema)
         .csv(path)
     )
+    return _map_text(rows, _unmark_text)

@@ -58,19 +58,17 @@ def test_heavy_hitters_bounds(spark):
         assert counts[pid] >= 0.005 * total
 
 
-def test_misra_gries_bounds_on_a_skewed_made_up_stream(spark):
+def test_frequent_items_of_a_skewed_made_up_stream(spark):
     import random
 
-    from lakesync.operators.sketches import heavy_hitters
-
     rnd = random.Random(3)
     items = [7] * 3000 + [8] * 500 + [rnd.randrange(1000, 50000) for _ in range(6500)]
     rnd.shuffle(items)
     df = spark.createDataFrame([(i,) for i in items], "x long").repartition(4)
     n = len(items)
-    got = {r["item"]: r["estimate"] for r in heavy_hitters(df, "x", 0.02, 10, k=50).collect()}
+    got = {r["item"]: r["count"] for r in monitoring.frequent_items(df, "x", 0.04, 10, tracked=200).collect()}
     counts = Counter(items)
     assert 7 in got and 8 in got
     for item, est in got.items():
-        assert counts[item] <= est <= counts[item] + n / 51
+        assert counts[item] <= est <= counts[item] + n * 3.5 / 200
         assert counts[item] >= 0.02 * n

@@ -9,6 +9,7 @@ SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text",
 ROWS = [
     (1, "plain"), (2, ""), (3, None), (4, "  padded  "), (5, 'say "hi"'), (6, "a|b|c"),
     (7, "line1\nline2\r\nline3"), (8, "tab\there"), (9, "ação ünïcode ✓"), (10, "\\N"), (11, "x" * 20000),
+    (12, "\\\\N"), (13, "\\N\n"),
 ]
 
 
@@ -16,9 +17,7 @@ def test_round_trip_is_exact(spark):
     out = tempfile.mkdtemp(prefix="csv-")
     write_delimited(spark.createDataFrame(ROWS, SCHEMA).repartition(3), out)
     back = {r["id"]: r["text"] for r in read_delimited(spark, out, SCHEMA).collect()}
-    want = dict(ROWS)
-    want[10] = None  # the NULL marker itself cannot be told apart from NULL
-    assert back == want
+    assert back == dict(ROWS)
 
 
 def test_glob_reads_every_matching_file(spark):

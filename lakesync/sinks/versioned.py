@@ -87,9 +87,12 @@ class VersionedTable:
         Live rows and tombstones are written by one job, partitioned by kind,
         so the state they come from is computed once. ``note`` is text, or a
         function of the written rows that returns it (computed before the
-        version becomes current).
+        version becomes current). If another publisher makes the same version
+        while this one writes, this one fails and the other's rows stay current.
         """
-        stage = f"{self.root}/_stage/{uuid.uuid4().hex}"
+        version = (self.current_version() or 0) + 1
+        name = uuid.uuid4().hex
+        stage = f"{self.root}/_stage/{name}"
         if tombstones is None:
             rows.write.mode("errorifexists").parquet(f"{stage}/{DATA}")
         else:
@@ -98,10 +101,10 @@ class VersionedTable:
         if callable(note):
             note = note(self.spark.read.parquet(f"{stage}/{DATA}"))
         fs.write_marker(self.spark, f"{stage}/{COMMITTED}", note)
-        version = (self.current_version() or 0) + 1
         target = self.version_path(version)
-        if not fs.rename(self.spark, stage, target):
-            raise RuntimeError(f"could not publish version {version} of {self.root}")
+        # A rename onto a folder that exists moves the stage inside it, where no reader looks.
+        if not fs.rename(self.spark, stage, target) or fs.exists(self.spark, f"{target}/{name}"):
+            raise RuntimeError(f"version {version} of {self.root} was published by another run")
         self._published.append(version)
         if self.keep:
             while len(self._published) > self.keep:

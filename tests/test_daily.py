@@ -56,6 +56,21 @@ def test_raw_to_trusted_statuses(spark):
     keyless = Contract(contract.table, tuple(c.__class__(c.name, c.data_type, False) for c in contract.columns))
     skipped = daily.raw_to_trusted_run(spark, raw_root, table, keyless, "2024-03-02")
     assert skipped[1] == "skipped_no_key" and skipped[3] == runs[2][3]
+    table.publish(table.read().limit(0))
+    assert daily.raw_to_trusted_run(spark, raw_root, table, contract, "2024-03-01")[1] == "first_load"
+
+
+def test_one_of_two_publishers_of_a_version_fails(spark):
+    root = fs.new_work_dir(spark, "race")
+    slow, fast = VersionedTable(spark, root), VersionedTable(spark, root)
+
+    def overtake(rows):
+        fast.publish(spark.range(5))
+        return ""
+
+    with pytest.raises(RuntimeError, match="another run"):
+        slow.publish(spark.range(3), note=overtake)
+    assert slow.read().count() == 5
 
 
 def test_failed_publish_keeps_the_previous_state(spark):

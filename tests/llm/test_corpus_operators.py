@@ -20,6 +20,7 @@ from lakesync.llm import (
     quality,
     repeated_text,
     suffix_array,
+    tables,
     toxicity,
 )
 
@@ -306,3 +307,10 @@ def test_digest_columns(spark):
     empty = hashlib.sha256(b"").hexdigest()
     rows = repeated_text.without_repeats(spark, data).collect()
     assert len(rows) == 200 and all(r.kept_sha256 != empty or r.n_removed == r.n_words for r in rows)
+
+
+def test_stored_tables_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(tables.REMOVE_SHUFFLES, None)
+    counts = tables.stored(spark.range(100).selectExpr("id % 7 as k").groupBy("k").count(), "counts")
+    assert counts.count() == 7 and counts.groupBy().sum("count").first()[0] == 100
+    assert spark.conf.get(tables.REMOVE_SHUFFLES, None) == before

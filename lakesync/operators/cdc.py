@@ -10,6 +10,7 @@ per input partition, not all of its versions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,8 +73,16 @@ def newest_versions(stored: DataFrame | None, batch: DataFrame, keys: Sequence[s
     parts = batch.withColumn(SIDE, F.lit(1))
     if stored is not None:
         parts = stored.select(*columns).withColumn(SIDE, F.lit(0)).unionByName(parts)
-    latest = latest_per_key(parts, keys, merge_order(columns))
-    return latest.withColumn("sys_commit_timestamp", truncate_millis("sys_commit_timestamp")).select(*columns)
+    return cut_times(latest_per_key(parts, keys, merge_order(columns)).select(*columns))
+
+
+def cut_times(df: DataFrame) -> DataFrame:
+    return df.withColumn("sys_commit_timestamp", truncate_millis("sys_commit_timestamp"))
+
+
+def visible_rows(state: DataFrame) -> DataFrame:
+    """What readers of a merged state get: live rows, commit times cut to milliseconds."""
+    return cut_times(drop_deletes(state))
 
 
 def merge_changes(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,46 +94,59 @@ def merge_changes(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return drop_deletes(newest_versions(stored, batch, keys))
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def _renamed(df: DataFrame, columns: Sequence[str], prefix: str) -> DataFrame:
+    return df.select(*[F.col(f"`{c}`").alias(f"{prefix}{c}") for c in columns])
+
 
+def _same_key(keys: Sequence[str], left: str, right: str) -> Column:
+    """Keys compare NULL-safely: a NULL key is one group."""
+    return reduce(Column.__and__, [F.col(f"`{left}{k}`").eqNullSafe(F.col(f"`{right}{k}`")) for k in keys])
 
-def split_by_batch_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Stored rows whose key the batch does not touch, and those it touches.
 
-    Spark sends the batch's keys to every task when their size allows, which
-    leaves the stored rows in place, and shuffles both sides otherwise. Keys
-    compare NULL-safely (a NULL key is one group).
+def replace_rows(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` with the rows of the keys in ``changed`` replaced or added.
+
+    Spark sends the changed keys to every task when their size allows, which
+    leaves the stored rows in place, and shuffles both sides otherwise.
+    """
+    kept = stored.join(_renamed(changed, keys, "_new_"), _same_key(keys, "", "_new_"), "left_anti")
+    return kept.unionByName(changed.select(*stored.columns))
+
+
+def winning_changes(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's newest version of each key, deletes included, unless a stored version is newer.
+
+    ``stored`` has one row per key. Only its keys and commit times are read,
+    and on equal times the batch wins. Times stay as given.
     """
-    touched = batch.select(*keys).distinct()
-    same = _key_match(stored, touched, keys)
-    return stored.join(touched, same, "left_anti"), stored.join(touched, same, "left_semi")
+    newest = latest_per_key(batch.withColumn(SIDE, F.lit(1)), keys, merge_order(batch.columns)).drop(SIDE)
+    if stored is None:
+        return newest
+    timed = [*keys, "sys_commit_timestamp"]
+    old, new = F.col("_old_sys_commit_timestamp"), F.col("_new_sys_commit_timestamp")
+    newer_stored = old.isNotNull() & (new.isNull() | (old > new))
+    stale = _renamed(stored, timed, "_old_").join(
+        _renamed(newest, timed, "_new_"), _same_key(keys, "_old_", "_new_") & newer_stored)
+    return newest.join(_renamed(stale, [f"_old_{k}" for k in keys], ""), _same_key(keys, "", "_old_"), "left_anti")
 
 
 def merge_into(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``merge_changes`` for a batch that touches a small part of a large stored table.
 
-    Only the touched keys and the batch are ranked; other stored rows pass through.
+    Only the batch is ranked; stored rows of other keys pass through.
     """
     if stored is None:
         return merge_changes(None, batch, keys)
-    untouched, touched = split_by_batch_keys(stored, batch, keys)
-    return untouched.select(*batch.columns).unionByName(merge_changes(touched, batch, keys))
+    return drop_deletes(replace_rows(stored, cut_times(winning_changes(stored, batch, keys)), keys))
 
 
 def merge_into_keeping_tombstones(live: DataFrame | None, tombstones: DataFrame | None, batch: DataFrame,
                                   keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """``merge_keeping_tombstones`` that re-ranks only the keys the batch touches."""
+    """``merge_keeping_tombstones`` that leaves stored rows of other keys in place."""
     if live is None and tombstones is None:
         return merge_keeping_tombstones(None, None, batch, keys)
     stored = live if tombstones is None else (tombstones if live is None else live.unionByName(tombstones))
-    untouched, touched = split_by_batch_keys(stored, batch, keys)
-    state = untouched.select(*batch.columns).unionByName(newest_versions(touched, batch, keys))
-    return split_tombstones(state)
+    return split_tombstones(replace_rows(stored, cut_times(winning_changes(stored, batch, keys)), keys))
 
 
 def split_tombstones(state: DataFrame) -> tuple[DataFrame, DataFrame]:

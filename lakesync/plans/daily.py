@@ -1,9 +1,9 @@
 """Day-by-day jobs over the raw change log and the published trusted table.
 
 The raw log is Parquet partitioned by ``sys_file_date``. The trusted table
-is a ``VersionedTable``: each run publishes a whole new version and records
-the day it applied, so a stopped replay resumes after the last published day
-and readers never see a half-merged state.
+is a ``MergedTable``: each run adds the rows that its batch changed as a new
+version and records the day it applied, so a stopped replay resumes after the
+last published day and readers never see a half-merged state.
 """
 
 from __future__ import annotations
@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions.text import landing_day
-from lakesync.operators.cdc import merge_into, merge_into_keeping_tombstones
 from lakesync.plans.positions import (
     FULL_LOAD_RUN_DAY,
     TABLE_FOLDER,
     _inputs,
     change_rows,
+    first_load,
     initial_state,
     merged_state,
     to_trusted,
 )
-from lakesync.sinks.versioned import COMMITTED, VersionedTable
+from lakesync.sinks.versioned import MergedTable, VersionedTable
 from lakesync.sources import fs
 from lakesync.sources.landing import (
     day_start,
@@ -40,9 +40,6 @@ from lakesync.sources.landing import (
 )
 
 FIRST_CHANGE_DAY = "2024-03-01"
-# Published versions a day-by-day run keeps: the current one and the one
-# before it, which readers that started earlier may still be scanning.
-KEEP_VERSIONS = 2
 LAST_CHANGE_DAY = "2024-04-30"
 
 
@@ -118,15 +115,12 @@ def build_raw_log(spark: SparkSession, data_dir: str, raw_root: str) -> None:
 # ------------------------------------------------------------ trusted zone
 
 
-def last_applied_day(table: VersionedTable) -> str | None:
-    v = table.current_version()
-    if v is None:
-        return None
-    return fs.read_marker(table.spark, f"{table.version_path(v)}/{COMMITTED}") or None
+def last_applied_day(table: MergedTable) -> str | None:
+    return table.note().get("applied_day")
 
 
-def replay_days(spark: SparkSession, data_dir: str, table: VersionedTable, days: list[str],
-                tombstones: bool = False) -> VersionedTable:
+def replay_days(spark: SparkSession, data_dir: str, table: MergedTable, days: list[str],
+                tombstones: bool = False) -> MergedTable:
     """Apply each landing day's batch in order, publishing the state after every day.
 
     Days up to the last one published are skipped, so a stopped replay picks
@@ -134,19 +128,13 @@ def replay_days(spark: SparkSession, data_dir: str, table: VersionedTable, days:
     which the Parquet scan evaluates against row-group statistics.
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
-    keys = contract.keys
     if table.current_version() is None:
-        table.publish(initial_state(snapshot, contract), tombstones=None, note=previous_day(FULL_LOAD_RUN_DAY))
+        first_load(table, snapshot, contract)
     done = last_applied_day(table) or ""
     for day in days:
-        if day <= done:
-            continue
-        batch = change_rows(landed_on(changes, day, TABLE_FOLDER), contract)
-        if tombstones:
-            live, dead = merge_into_keeping_tombstones(table.read(), table.read_tombstones(), batch, keys)
-            table.publish(live, tombstones=dead, note=day)
-        else:
-            table.publish(merge_into(table.read(), batch, keys), note=day)
+        if day > done:
+            batch = change_rows(landed_on(changes, day, TABLE_FOLDER), contract)
+            table.merge(batch, contract.keys, remember_deletes=tombstones, note={"applied_day": day})
     return table
 
 
@@ -157,7 +145,7 @@ def replay_change_log(spark: SparkSession, data_dir: str, start: str = FIRST_CHA
     Deletes are not remembered: a later-landing row older than a delete brings
     the key back.
     """
-    table = VersionedTable(spark, table_root or fs.new_work_dir(spark, "positions-replay"), keep=KEEP_VERSIONS)
+    table = MergedTable(spark, table_root or fs.new_work_dir(spark, "positions-replay"))
     return replay_days(spark, data_dir, table, days_between(start, end)).read()
 
 
@@ -168,16 +156,15 @@ def merge_with_tombstones(spark: SparkSession, data_dir: str, start: str = FIRST
     A late row older than a remembered delete loses to it; readers see only
     the live rows.
     """
-    table = VersionedTable(spark, table_root or fs.new_work_dir(spark, "positions-tombstones"), keep=KEEP_VERSIONS)
+    table = MergedTable(spark, table_root or fs.new_work_dir(spark, "positions-tombstones"))
     return replay_days(spark, data_dir, table, days_between(start, end), tombstones=True).read()
 
 
 def publish_trusted_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the published first load with the fully merged state through a stage.
+    """Replace the published first load with the fully merged state.
 
-    The new rows are written to a stage folder first; the finished stage then
-    becomes the current version in one rename, which also leaves the stage
-    empty. A failure before the rename leaves the old state current.
+    The new rows are written beside the old ones; one small commit file then
+    makes them current. A failure before that leaves the old state current.
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     table = VersionedTable(spark, fs.new_work_dir(spark, "positions-publish"))
@@ -194,29 +181,45 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-def raw_to_trusted_run(spark: SparkSession, raw_root: str, table: VersionedTable, contract, day: str,
+def raw_to_trusted_run(spark: SparkSession, raw_root: str, table: MergedTable, contract, day: str,
                        target_rows: int | None = None) -> tuple:
     """One daily run: read the day's raw partition, skip or first-load or merge, publish.
 
-    Returns (day, status, batch rows, target rows after the run). Pass the
-    previous run's target size to save counting the table again.
+    Returns (day, status, batch rows, target rows after the run) and records
+    them with the published version. Pass the previous run's target size to
+    save counting the table again.
     """
     if fs.exists(spark, f"{raw_root}/sys_file_date={day}"):
         raw = scan_raw_partition(spark, raw_root, day)
         batch_rows = raw.count()
     else:
         raw, batch_rows = None, 0
-    current = table.read()
     if target_rows is None:
+        current = table.read()
         target_rows = current.count() if current is not None else 0
     if batch_rows == 0:
         return (day, "skipped_empty", 0, target_rows)
     if not contract.keys:
         return (day, "skipped_no_key", batch_rows, target_rows)
-    batch = to_trusted(raw, contract)
-    status = "merged" if target_rows else "first_load"
-    table.publish(merge_into(current, batch, contract.keys), note=day)
-    return (day, status, batch_rows, table.read().count())
+
+    def run_note(state: DataFrame) -> dict:
+        return {"applied_day": day, "batch_rows": batch_rows, "row_count": state.count()}
+
+    table.merge(to_trusted(raw, contract), contract.keys, note=run_note)
+    return (day, "merged" if target_rows else "first_load", batch_rows, table.note()["row_count"])
+
+
+def run_days(spark: SparkSession, data_dir: str, days: list[str]) -> tuple[MergedTable, list[tuple]]:
+    """Build the raw log, run the daily job for each day from an empty target; the table and one status per run."""
+    contract, _, _ = _inputs(spark, data_dir)
+    raw_root = fs.new_work_dir(spark, "raw-positions")
+    build_raw_log(spark, data_dir, raw_root)
+    table = MergedTable(spark, fs.new_work_dir(spark, "positions-trusted"))
+    runs, size = [], 0
+    for day in days:
+        runs.append(raw_to_trusted_run(spark, raw_root, table, contract, day, size))
+        size = runs[-1][3]
+    return table, runs
 
 
 def raw_to_trusted_daily(spark: SparkSession, data_dir: str, start: str = "2024-02-29",
@@ -226,15 +229,7 @@ def raw_to_trusted_daily(spark: SparkSession, data_dir: str, start: str = "2024-
     The raw log is built first from the full load and every landing day; the
     target starts empty, so the full-load partition becomes the first load.
     """
-    contract, _, _ = _inputs(spark, data_dir)
-    raw_root = fs.new_work_dir(spark, "raw-positions")
-    build_raw_log(spark, data_dir, raw_root)
-    table = VersionedTable(spark, fs.new_work_dir(spark, "positions-trusted"), keep=KEEP_VERSIONS)
-    runs, size = [], 0
-    for day in days_between(start, end):
-        run = raw_to_trusted_run(spark, raw_root, table, contract, day, size)
-        size = run[3]
-        runs.append(run)
+    _, runs = run_days(spark, data_dir, days_between(start, end))
     return spark.createDataFrame(runs, RUN_SCHEMA)
 
 

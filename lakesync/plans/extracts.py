@@ -1,7 +1,7 @@
 """Incremental extracts of a source table by a change-marking column.
 
 Instead of a full extract on every run, each run reads only the rows whose
-marker (a last-modified timestamp or a growing version number) is above the
+marker (a last-modified timestamp or a growing version number) has reached the
 high-water mark of the last committed run. The run's rows and its new mark are
 published together as one version, so a run that fails leaves the previous
 mark in place and is simply repeated. On a JDBC source the marker filter and
@@ -20,14 +20,8 @@ from lakesync.sinks.versioned import VersionedTable
 from lakesync.sources import fs
 from lakesync.sources.jdbc import extract_by_contract
 
-MARK_PREFIX = "mark:"
-
-
 def last_mark(table: VersionedTable) -> str | None:
-    note = table.note()
-    if not note or not note.startswith(MARK_PREFIX) or note == MARK_PREFIX:
-        return None
-    return note[len(MARK_PREFIX):]
+    return table.note().get("mark")
 
 
 def incremental_extract_run(source: DataFrame, contract: Contract, marker: str, state: VersionedTable) -> DataFrame:
@@ -35,18 +29,19 @@ def incremental_extract_run(source: DataFrame, contract: Contract, marker: str,
 
     Rows without a marker value are never extracted, since nothing tells when
     they changed. The new mark is the largest marker written; a run that finds
-    nothing keeps the old mark.
+    nothing keeps the old mark. Rows at the mark itself are extracted again,
+    since others with the same marker may have been committed after the last
+    run; merging by key makes the repeats harmless.
     """
     since = last_mark(state)
     changed = source.where(F.col(marker).isNotNull())
     if since is not None:
-        changed = changed.where(F.col(marker) > F.lit(since).cast(source.schema[marker].dataType))
+        changed = changed.where(F.col(marker) >= F.lit(since).cast(source.schema[marker].dataType))
     projected = extract_by_contract(changed, contract)
     rows = projected if marker in projected.columns else changed.select(*projected.columns, marker)
 
-    def new_mark(written: DataFrame) -> str:
-        top = written.agg(F.max(marker).cast("string")).first()[0]
-        return MARK_PREFIX + (top if top is not None else (since or ""))
+    def new_mark(written: DataFrame) -> dict:
+        return {"mark": written.agg(F.max(marker).cast("string")).first()[0] or since}
 
     state.publish(rows, note=new_mark)
     return state.read()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions.text import landing_day
-from lakesync.operators.cdc import merge_changes, merge_into
+from lakesync.operators.cdc import merge_changes
 from lakesync.operators.contract import (
     Contract,
     align_to_columns,
@@ -30,7 +30,7 @@ from lakesync.operators.contract import (
     spark_type_for,
 )
 from lakesync.plans.tables import read_table
-from lakesync.sinks.versioned import VersionedTable
+from lakesync.sinks.versioned import MergedTable
 from lakesync.sources import fs
 from lakesync.sources.landing import (
     LANDING_FILE,
@@ -134,10 +134,18 @@ def merged_state(snapshot: DataFrame, changes: DataFrame, contract: Contract) ->
     return merge_changes(snapshot_rows(snapshot, contract), change_rows(changes, contract), keys)
 
 
-def publish_and_read(spark: SparkSession, name: str, state: DataFrame) -> DataFrame:
-    table = VersionedTable(spark, fs.new_work_dir(spark, name))
-    table.publish(state)
-    return table.read()
+def first_load(table: MergedTable, snapshot: DataFrame, contract: Contract) -> str:
+    """Publish the full load as the first version of ``table`` and return the run's status.
+
+    An empty extract ('skipped_empty') or a contract without a key
+    ('skipped_no_key') leaves the table as it is.
+    """
+    if snapshot.isEmpty():
+        return "skipped_empty"
+    if not contract.keys:
+        return "skipped_no_key"
+    table.merge(snapshot_rows(snapshot, contract), contract.keys, note={"applied_day": previous_day(FULL_LOAD_RUN_DAY)})
+    return "first_load"
 
 
 def initial_trusted_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +153,13 @@ def initial_trusted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per position (newest commit wins), cast and cleaned by the
     positions contract, published as the first version of the table and
-    returned as read back. An empty extract or a keyless contract is skipped
-    by the daily job (see ``lakesync.plans.daily``).
+    returned as read back. A skipped load (see ``first_load``) gives no rows.
     """
     contract, snapshot, _ = _inputs(spark, data_dir)
-    return publish_and_read(spark, "positions-initial", initial_state(snapshot, contract))
+    table = MergedTable(spark, fs.new_work_dir(spark, "positions-initial"))
+    if first_load(table, snapshot, contract) != "first_load":
+        return snapshot_rows(snapshot, contract).limit(0)
+    return table.read()
 
 
 def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,17 +172,15 @@ def merge_daily_changes(spark: SparkSession, data_dir: str, day: str = "2024-03-
     """Daily upsert of one landing day into the published trusted state.
 
     The first load is published, then the day's batch (rows landed in the
-    day's folder) is merged into the state read back from the table and
-    published as the next version, so readers see the old or the new state.
-    Only keys the batch touches are re-ranked; the other stored rows are
-    copied without a shuffle (``merge_into``).
+    day's folder) is merged into the table and published as the next version,
+    so readers see the old or the new state. Only the batch's winning rows are
+    written; the stored rows stay where they are.
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     keys = _require_keys(contract)
-    table = VersionedTable(spark, fs.new_work_dir(spark, "positions-daily"))
-    table.publish(initial_state(snapshot, contract))
-    batch = change_rows(landed_on(changes, day, TABLE_FOLDER), contract)
-    table.publish(merge_into(table.read(), batch, keys))
+    table = MergedTable(spark, fs.new_work_dir(spark, "positions-daily"))
+    first_load(table, snapshot, contract)
+    table.merge(change_rows(landed_on(changes, day, TABLE_FOLDER), contract), keys, note={"applied_day": day})
     return table.read()
 
 

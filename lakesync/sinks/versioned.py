@@ -1,112 +1,135 @@
-"""A table published as whole versions, so readers see the old or the new state.
-
-Each publish writes the new rows to a stage folder with a normal parallel
-Spark write, then moves the finished stage to the next version folder in one
-rename. Readers always open the newest complete version, so a publish that
-fails part-way leaves the previous state readable, and the job never
-overwrites the folder it is reading. Tombstones (remembered deletes) live in a
-partition of the same version (written in the same job as the live rows) and
-are never part of the readable table.
+"""Tables published as versions, so readers see the old or the new state.
+
+A version is a list of data folders: one with whole rows (the base), then any
+number with changed rows only. A publish writes its rows in their final place
+with a normal parallel Spark write and commits them with one small file, created
+only if it is absent. A publish that fails part-way leaves the previous version
+current, and of two publishers of one version the second fails.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from lakesync.operators.cdc import drop_deletes, latest_per_key, replace_rows, visible_rows, winning_changes
 from lakesync.sources import fs
 
-DATA = "data"
-KIND = "_kind"
-LIVE = f"{KIND}=live"
-TOMBSTONES = f"{KIND}=tombstone"
-COMMITTED = "_COMMITTED"
+VERSIONS = "_versions"
+RUN = "_run"  # the version that wrote a changed row
 
 
 class VersionedTable:
-    """A table under ``root`` made of whole versions ``v=00000001``, ``v=00000002``, ...
-
-    With ``keep``, each publish removes versions older than the newest
-    ``keep`` that this object itself published in this run, so a long replay
-    does not hold every intermediate state; versions found on disk are never
-    removed.
-    """
+    """A table under ``root`` with versions 1, 2, ...; each keeps a note given by its publisher."""
 
-    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keep = keep
-        self._published: list[int] = []
 
     def versions(self) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.root):
-            if name.startswith("v=") and fs.exists(self.spark, f"{self.root}/{name}/{COMMITTED}"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(int(name.removesuffix(".json")) for name in fs.list_names(self.spark, f"{self.root}/{VERSIONS}"))
 
     def current_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """The current rows, or None (or an empty frame of ``schema``) before the first publish."""
-        v = self.current_version()
-        if v is None:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        data = f"{self.version_path(v)}/{DATA}"
-        if fs.exists(self.spark, f"{data}/{LIVE}"):
-            return self.spark.read.parquet(f"{data}/{LIVE}")
-        if fs.exists(self.spark, f"{data}/{TOMBSTONES}"):
-            return self.spark.read.parquet(data).where(F.col(KIND) == "live").drop(KIND)
-        return self.spark.read.parquet(data)
-
-    def read_tombstones(self) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
-            return None
-        path = f"{self.version_path(v)}/{DATA}/{TOMBSTONES}"
-        return self.spark.read.parquet(path) if fs.exists(self.spark, path) else None
-
-    def note(self, version: int | None = None) -> str | None:
-        """The note recorded with a version (the current one by default)."""
-        v = self.current_version() if version is None else version
-        if v is None:
-            return None
-        return fs.read_marker(self.spark, f"{self.version_path(v)}/{COMMITTED}")
-
-    def publish(self, rows: DataFrame, tombstones: DataFrame | None = None, note=""):
-        """Write ``rows`` (and tombstones) as the next version and make it current.
-
-        Live rows and tombstones are written by one job, partitioned by kind,
-        so the state they come from is computed once. ``note`` is text, or a
-        function of the written rows that returns it (computed before the
-        version becomes current). If another publisher makes the same version
-        while this one writes, this one fails and the other's rows stay current.
+        """The newest version whose commit file is complete, or None."""
+        complete = (v for v in reversed(self.versions()) if fs.read_marker(self.spark, self._manifest_path(v)))
+        return next(complete, None)
+
+    def note(self, version: int | None = None) -> dict:
+        """The note of a version (the current one by default); empty before the first publish."""
+        version = version or self.current_version()
+        return self._manifest(version)["note"] if version else {}
+
+    def stored(self, version: int | None = None) -> DataFrame | None:
+        """The rows of a version as they were written, or None before the first publish."""
+        version = version or self.current_version()
+        return self._rows(self._manifest(version)) if version else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The rows that readers of a version (the current one by default) get."""
+        rows = self.stored(version)
+        return None if rows is None else self._visible(rows)
+
+    def publish(self, rows: DataFrame, note: dict | Callable[[DataFrame], dict] | None = None,
+                after: int | None = None) -> int:
+        """Make ``rows`` the whole table. ``after`` names the version that they were made from, if any.
+
+        ``note`` may be a function of the rows that readers of the new version will get.
         """
-        version = (self.current_version() or 0) + 1
-        name = uuid.uuid4().hex
-        stage = f"{self.root}/_stage/{name}"
-        if tombstones is None:
-            rows.write.mode("errorifexists").parquet(f"{stage}/{DATA}")
-        else:
-            both = rows.withColumn(KIND, F.lit("live")).unionByName(tombstones.withColumn(KIND, F.lit("tombstone")))
-            both.write.mode("errorifexists").partitionBy(KIND).parquet(f"{stage}/{DATA}")
-        if callable(note):
-            note = note(self.spark.read.parquet(f"{stage}/{DATA}"))
-        fs.write_marker(self.spark, f"{stage}/{COMMITTED}", note)
-        target = self.version_path(version)
-        # A rename onto a folder that exists moves the stage inside it, where no reader looks.
-        if not fs.rename(self.spark, stage, target) or fs.exists(self.spark, f"{target}/{name}"):
+        version = (after or self.current_version() or 0) + 1
+        return self._commit(version, rows, [], [], note)
+
+    def publish_changes(self, rows: DataFrame, keys: Sequence[str],
+                        note: dict | Callable[[DataFrame], dict] | None = None, after: int | None = None) -> int:
+        """Replace or add the rows of the keys in ``rows`` (one row per key); only these are written."""
+        base = after or self.current_version()
+        if base is None:
+            return self.publish(rows, note)
+        return self._commit(base + 1, rows.withColumn(RUN, F.lit(base + 1)), self._manifest(base)["parts"], keys, note)
+
+    def rewrite(self) -> int:
+        """Publish the current rows as a new base, so that reads no longer gather earlier changes."""
+        version = self.current_version()
+        return self.publish(self.stored(version), self.note(version), after=version)
+
+    def history(self, version: int | None = None) -> DataFrame:
+        """The base rows (``_run`` 0) and every changed row written since, with the version that wrote it."""
+        base, *changes = self._manifest(version or self.current_version())["parts"]
+        rows = self._scan([base]).withColumn(RUN, F.lit(0))
+        return rows.unionByName(self._scan(changes)) if changes else rows
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _scan(self, parts: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.root}/{part}" for part in parts])
+
+    def _rows(self, manifest: dict) -> DataFrame:
+        base, *changes = manifest["parts"]
+        rows = self._scan([base])
+        if not changes:
+            return rows
+        newest = latest_per_key(self._scan(changes), manifest["keys"], [F.col(RUN).desc()]).drop(RUN)
+        return replace_rows(rows, newest, manifest["keys"])
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/{VERSIONS}/{version:08d}.json"
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(fs.read_marker(self.spark, self._manifest_path(version)))
+
+    def _commit(self, version: int, rows: DataFrame, earlier: list[str], keys: Sequence[str], note) -> int:
+        part = f"data/{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{part}")
+        manifest = {"parts": [*earlier, part], "keys": list(keys)}
+        manifest["note"] = (note(self._visible(self._rows(manifest))) if callable(note) else note) or {}
+        if not fs.create_marker(self.spark, self._manifest_path(version), json.dumps(manifest)):
             raise RuntimeError(f"version {version} of {self.root} was published by another run")
-        self._published.append(version)
-        if self.keep:
-            while len(self._published) > self.keep:
-                fs.delete_own(self.spark, self.version_path(self._published.pop(0)))
         return version
+
+
+class MergedTable(VersionedTable):
+    """The newest version of every key, merged batch by batch.
+
+    Deleted keys stay as hidden rows and commit times are stored in full;
+    readers get the live rows with times cut to milliseconds.
+    """
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], remember_deletes: bool = False, note=None) -> int:
+        """Publish the batch's rows that win over the stored ones.
+
+        With ``remember_deletes``, a row older than the delete of its key
+        loses to it; otherwise it brings the key back.
+        """
+        version = self.current_version()
+        if version is None:
+            return self.publish(winning_changes(None, batch, keys), note)
+        stored = self.stored(version)
+        rivals = stored if remember_deletes else drop_deletes(stored)
+        return self.publish_changes(winning_changes(rivals, batch, keys), keys, note, after=version)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return visible_rows(rows)

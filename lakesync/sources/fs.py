@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,33 +39,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _path(spark, path)
-    fs.mkdirs(p)
-
-
-def rename(spark: SparkSession, src: str, dest: str) -> bool:
-    """Move a folder in one metadata operation (atomic on HDFS and local disks)."""
-    fs, s = _path(spark, src)
-    _, d = _path(spark, dest)
-    parent = d.getParent()
-    if parent is not None:
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run."""
+def create_marker(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file only if it is absent; False if it exists."""
     fs, p = _path(spark, path)
     if fs.exists(p):
-        fs.delete(p, True)
-
-
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _path(spark, path)
-    out = fs.create(p, True)
+        return False
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    return True
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -1,11 +1,13 @@
 """Day-by-day trusted runs over the smallest test tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakesync.operators.contract import Contract
 from lakesync.plans import daily, positions
-from lakesync.sinks.versioned import VersionedTable
+from lakesync.sinks.versioned import MergedTable, VersionedTable
 from lakesync.sources import fs
 from data_paths import sf_dir
 
@@ -19,11 +21,11 @@ def rows_of(df):
 
 def test_replay_restarts_after_the_last_published_day(spark):
     days = daily.days_between("2024-03-01", "2024-03-04")
-    stopped = VersionedTable(spark, fs.new_work_dir(spark, "replay-stop"))
+    stopped = MergedTable(spark, fs.new_work_dir(spark, "replay-stop"))
     daily.replay_days(spark, DATA, stopped, days[:2])
     assert daily.last_applied_day(stopped) == "2024-03-02"
     daily.replay_days(spark, DATA, stopped, days)
-    straight = VersionedTable(spark, fs.new_work_dir(spark, "replay-straight"))
+    straight = MergedTable(spark, fs.new_work_dir(spark, "replay-straight"))
     daily.replay_days(spark, DATA, straight, days)
     assert rows_of(stopped.read()) == rows_of(straight.read())
     assert len(stopped.versions()) == len(straight.versions()) == 5
@@ -45,7 +47,7 @@ def test_raw_to_trusted_statuses(spark):
     contract, _, _ = positions._inputs(spark, DATA)
     raw_root = fs.new_work_dir(spark, "raw")
     daily.build_raw_log(spark, DATA, raw_root)
-    table = VersionedTable(spark, fs.new_work_dir(spark, "trusted"))
+    table = MergedTable(spark, fs.new_work_dir(spark, "trusted"))
     runs = [daily.raw_to_trusted_run(spark, raw_root, table, contract, d)
             for d in ["2024-02-28", "2024-02-29", "2024-03-01"]]
     assert [r[1] for r in runs] == ["skipped_empty", "first_load", "merged"]
@@ -66,7 +68,7 @@ def test_one_of_two_publishers_of_a_version_fails(spark):
 
     def overtake(rows):
         fast.publish(spark.range(5))
-        return ""
+        return {}
 
     with pytest.raises(RuntimeError, match="another run"):
         slow.publish(spark.range(3), note=overtake)
@@ -101,24 +103,69 @@ def test_raw_partition_scan_prunes_to_one_folder(spark):
     assert {r["sys_file_date"] for r in df.select("sys_file_date").distinct().collect()} == {"2024-03-03"}
 
 
-def test_retention_removes_only_own_older_versions(spark):
-    root = fs.new_work_dir(spark, "retain")
-    VersionedTable(spark, root).publish(spark.range(1))
-    table = VersionedTable(spark, root, keep=2)
-    for n in range(2, 6):
-        table.publish(spark.range(n))
-    assert table.versions() == [1, 4, 5]
-    assert table.read().count() == 5
+LOG = "id long, v string, sys_operation string, sys_commit_timestamp timestamp, sys_file_date string, " \
+      "sys_file_name string"
+NOON = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+
+
+def micros(n):
+    return NOON + dt.timedelta(microseconds=n)
+
+
+def test_a_merge_writes_only_the_rows_it_changes(spark):
+    table = MergedTable(spark, fs.new_work_dir(spark, "small-merge"))
+    table.merge(spark.range(5000).selectExpr("id", "'a' v", "'R' sys_operation", "timestamp'2024-03-01' sys_commit_timestamp",
+                                             "'2024-03-01' sys_file_date", "'f' sys_file_name"), ["id"])
+    day = [(1, "b", "U", micros(0), "2024-03-02", "g"), (2, None, "D", micros(0), "2024-03-02", "g"),
+           (3, "old", "U", NOON - dt.timedelta(days=9), "2024-03-02", "g"), (9000, "n", "I", micros(0), "2024-03-02", "g")]
+    table.merge(spark.createDataFrame(day, LOG), ["id"])
+    assert table.history().where("_run = 2").count() == 3
+    for _ in range(2):
+        rows = {r["id"]: r["v"] for r in table.read().collect()}
+        assert len(rows) == 5000 and 2 not in rows and (rows[1], rows[3], rows[9000]) == ("b", "a", "n")
+        table.rewrite()
+    assert table.read(1).count() == 5000 and table.history().where("_run > 0").count() == 0
+
+
+def test_an_older_update_in_the_same_millisecond_does_not_revive_a_deleted_key(spark):
+    table = MergedTable(spark, fs.new_work_dir(spark, "same-milli"))
+    for day, (op, n) in enumerate([("I", 100), ("D", 700), ("U", 600)], start=1):
+        batch = spark.createDataFrame([(1, "a", op, micros(n), f"2024-03-0{day}", "f")], LOG)
+        table.merge(batch, ["id"], remember_deletes=True)
+    assert table.read().count() == 0
+
+
+def test_a_merge_overtaken_by_another_fails_and_loses_no_row(spark):
+    root = fs.new_work_dir(spark, "merge-race")
+    slow, fast = MergedTable(spark, root), MergedTable(spark, root)
+
+    def batch(key):
+        return spark.createDataFrame([(key, "a", "I", micros(0), "2024-03-01", "f")], LOG)
+
+    def overtake(_):
+        fast.merge(batch(2), ["id"])
+        return {}
+
+    slow.merge(batch(1), ["id"])
+    with pytest.raises(RuntimeError, match="another run"):
+        slow.merge(batch(3), ["id"], note=overtake)
+    slow.merge(batch(3), ["id"])
+    assert sorted(r["id"] for r in slow.read().collect()) == [1, 2, 3]
+
+
+def test_first_load_skips_with_a_status(spark):
+    contract, snapshot, _ = positions._inputs(spark, DATA)
+    table = MergedTable(spark, fs.new_work_dir(spark, "skipped"))
+    assert positions.first_load(table, snapshot.limit(0), contract) == "skipped_empty"
+    assert positions.first_load(table, snapshot, Contract(contract.table, ())) == "skipped_no_key"
+    assert table.read() is None
 
 
 def python_replay(snapshot, changes, remember_deletes=False):
     """The daily job, one landing day at a time, in plain Python; keys with exact ties are reported apart."""
-    def ms(ts):
-        return ts.replace(microsecond=ts.microsecond // 1000 * 1000) if ts is not None else None
-
     state, tied = {}, set()
     for r in snapshot:
-        state[r["position_id"]] = ("R", ms(r["sys_commit_timestamp"]), 0, "2024-02-29", r["landing_file"],
+        state[r["position_id"]] = ("R", r["sys_commit_timestamp"], 0, "2024-02-29", r["landing_file"],
                                    r["net_value"])
     days = sorted({"-".join(r["landing_file"].split("/")[1:4]) for r in changes})
     for day in days:
@@ -139,11 +186,11 @@ def python_replay(snapshot, changes, remember_deletes=False):
             win = cands[0]
             if win[0] is None or win[0] == "D":
                 if remember_deletes:
-                    state[key] = (win[0], ms(win[1]), 0, win[3], win[4], win[5])
+                    state[key] = (win[0], win[1], 0, win[3], win[4], win[5])
                 else:
                     state.pop(key, None)
             else:
-                state[key] = (win[0], ms(win[1]), 0, win[3], win[4], win[5])
+                state[key] = (win[0], win[1], 0, win[3], win[4], win[5])
     live = {k: v for k, v in state.items() if v[0] is not None and v[0] != "D"}
     return live, tied
 

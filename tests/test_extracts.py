@@ -22,6 +22,10 @@ def test_runs_extract_only_new_changes(spark):
     assert last_mark(state).startswith("2024-03-01")
     second = first + [(2, "b2", "x", T0 + dt.timedelta(hours=2)), (4, "d", "x", T0 + dt.timedelta(hours=3))]
     out2 = incremental_extract_run(source(spark, second), CONTRACT, "changed_at", state)
-    assert sorted((r["id"], r["v"]) for r in out2.collect()) == [(2, "b2"), (4, "d")]
-    out3 = incremental_extract_run(source(spark, second), CONTRACT, "changed_at", state)
-    assert out3.count() == 0 and last_mark(state) is not None
+    assert sorted((r["id"], r["v"]) for r in out2.collect()) == [(2, "b"), (2, "b2"), (4, "d")]
+    mark = last_mark(state)
+    third = second + [(5, "same time", "x", T0 + dt.timedelta(hours=3))]
+    out3 = incremental_extract_run(source(spark, third), CONTRACT, "changed_at", state)
+    assert sorted(r["id"] for r in out3.collect()) == [4, 5] and last_mark(state) == mark
+    assert incremental_extract_run(source(spark, []), CONTRACT, "changed_at", state).count() == 0
+    assert last_mark(state) == mark

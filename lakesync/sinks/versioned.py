@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakesync.operators.cdc import drop_deletes, latest_per_key, replace_rows, visible_rows, winning_changes
 from lakesync.sources import fs
@@ -77,23 +78,28 @@ class VersionedTable:
 
     def history(self, version: int | None = None) -> DataFrame:
         """The base rows (``_run`` 0) and every changed row written since, with the version that wrote it."""
-        base, *changes = self._manifest(version or self.current_version())["parts"]
-        rows = self._scan([base]).withColumn(RUN, F.lit(0))
-        return rows.unionByName(self._scan(changes)) if changes else rows
+        base, changes = self._parts(self._manifest(version or self.current_version()))
+        rows = base.withColumn(RUN, F.lit(0))
+        return rows if changes is None else rows.unionByName(changes)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.root}/{part}" for part in parts])
+    def _parts(self, manifest: dict) -> tuple[DataFrame, DataFrame | None]:
+        """The base rows and the changed rows; the recorded schema spares reading file footers first."""
+        schema = T.StructType.fromJson(manifest["schema"])
+        base, *changes = [f"{self.root}/{part}" for part in manifest["parts"]]
+        rows = self.spark.read.schema(schema).parquet(base)
+        if not changes:
+            return rows, None
+        return rows, self.spark.read.schema(T.StructType([*schema, T.StructField(RUN, T.IntegerType())])).parquet(*changes)
 
     def _rows(self, manifest: dict) -> DataFrame:
-        base, *changes = manifest["parts"]
-        rows = self._scan([base])
-        if not changes:
-            return rows
-        newest = latest_per_key(self._scan(changes), manifest["keys"], [F.col(RUN).desc()]).drop(RUN)
-        return replace_rows(rows, newest, manifest["keys"])
+        base, changes = self._parts(manifest)
+        if changes is None:
+            return base
+        newest = latest_per_key(changes, manifest["keys"], [F.col(RUN).desc()]).drop(RUN)
+        return replace_rows(base, newest, manifest["keys"])
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/{VERSIONS}/{version:08d}.json"
@@ -104,7 +110,8 @@ class VersionedTable:
     def _commit(self, version: int, rows: DataFrame, earlier: list[str], keys: Sequence[str], note) -> int:
         part = f"data/{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(f"{self.root}/{part}")
-        manifest = {"parts": [*earlier, part], "keys": list(keys)}
+        schema = rows.drop(RUN).schema.jsonValue()
+        manifest = {"parts": [*earlier, part], "keys": list(keys), "schema": schema}
         manifest["note"] = (note(self._visible(self._rows(manifest))) if callable(note) else note) or {}
         if not fs.create_marker(self.spark, self._manifest_path(version), json.dumps(manifest)):
             raise RuntimeError(f"version {version} of {self.root} was published by another run")

@@ -30,7 +30,7 @@ from lakesync.sources import fs
 from lakesync.sources.landing import (
     day_start,
     landed_on,
-    overwrite_raw_partitions,
+    overwrite_raw_day,
     previous_day,
     scan_raw_partition,
     stamp_changes,
@@ -94,8 +94,8 @@ def rerun_raw_partition(spark: SparkSession, data_dir: str, day: str = "2024-03-
     other = previous_day(day)
     write_raw_append(stamped_day(changes, other, f"{other} 00:00:00"), raw_root)
     first_clock = (dt.datetime.fromisoformat(clock or f"{day} 00:00:00") - dt.timedelta(hours=1)).isoformat(" ")
-    overwrite_raw_partitions(stamped_day(changes, day, first_clock), raw_root, files)
-    overwrite_raw_partitions(stamped_day(changes, day, clock or f"{day} 00:00:00"), raw_root, files)
+    overwrite_raw_day(stamped_day(changes, day, first_clock), raw_root, day, files)
+    overwrite_raw_day(stamped_day(changes, day, clock or f"{day} 00:00:00"), raw_root, day, files)
     return scan_raw_partition(spark, raw_root, day)
 
 

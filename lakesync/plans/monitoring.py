@@ -21,6 +21,7 @@ from lakesync.functions.text import (
 from lakesync.operators.cdc import spread_row_number
 from lakesync.operators.frames import backfill_date_range as per_day_range
 from lakesync.plans.tables import read_table
+from lakesync.sinks.versioned import VersionedTable
 from lakesync.sources import fs
 
 VALID_OPERATIONS = ("I", "U", "D")
@@ -166,14 +167,16 @@ def split_change_batch(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validate_change_batch(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
     """Quarantine change rows that cannot be applied, with the first failing reason.
 
-    Failing rows are written to a quarantine table and returned as read back;
-    the rows that pass go on unchanged (``split_change_batch``).
+    Failing rows are published as the table ``quarantine`` and returned as
+    read back; the rows that pass are published unchanged as the table
+    ``accepted``. A repeated run replaces both.
     """
-    _, bad = split_change_batch(_changes(spark, data_dir))
-    out = bad.select("position_id", "Op", "sys_commit_timestamp", "landing_file", "reason")
-    root = quarantine_root or fs.new_work_dir(spark, "quarantine")
-    out.write.mode("append").parquet(root)
-    return spark.read.parquet(root)
+    good, bad = split_change_batch(_changes(spark, data_dir))
+    root = quarantine_root or fs.new_work_dir(spark, "validated")
+    VersionedTable(spark, f"{root}/accepted").publish(good)
+    quarantine = VersionedTable(spark, f"{root}/quarantine")
+    quarantine.publish(bad.select("position_id", "Op", "sys_commit_timestamp", "landing_file", "reason"))
+    return quarantine.read()
 
 
 VALIDATE_CHANGE_BATCH_SQL = r"""

@@ -120,20 +120,14 @@ def write_raw_append(df: DataFrame, root: str) -> None:
     df.write.mode("append").partitionBy("sys_file_date").parquet(root)
 
 
-def overwrite_raw_partitions(df: DataFrame, root: str, files: int | None = 10) -> None:
-    """Replace only the partitions present in ``df``, each with about ``files`` files.
+def overwrite_raw_day(df: DataFrame, root: str, day: str, files: int = 10) -> None:
+    """Replace one day of the raw log with ``df``, in about ``files`` files.
 
-    Dynamic partition overwrite leaves every other day untouched, so a rerun
-    of a day (or of a half-written day) leaves each landing row there once.
+    Other days stay untouched, so a rerun of a day (or of a half-written day)
+    leaves each landing row there once, and a day landed again without rows
+    is emptied.
     """
-    if files:
-        df = df.repartition(files)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("sys_file_date")
-        .parquet(root)
-    )
+    df.drop("sys_file_date").repartition(files).write.mode("overwrite").parquet(f"{root}/sys_file_date={day}")
 
 
 def scan_raw_partition(spark: SparkSession, root: str, day: str) -> DataFrame:

@@ -91,6 +91,28 @@ def test_reversed_range_is_rejected():
         daily.days_between("2024-03-02", "2024-03-01")
 
 
+def test_a_day_landed_again_without_rows_is_emptied(spark):
+    from lakesync.sources.landing import overwrite_raw_day, scan_raw_partition
+
+    raw_root = fs.new_work_dir(spark, "raw-emptied")
+    for day in ("2024-03-02", "2024-03-03"):
+        daily.land_changes_to_raw(spark, DATA, day, raw_root=raw_root)
+    kept = scan_raw_partition(spark, raw_root, "2024-03-03").count()
+    overwrite_raw_day(scan_raw_partition(spark, raw_root, "2024-03-03").limit(0), raw_root, "2024-03-02")
+    assert scan_raw_partition(spark, raw_root, "2024-03-02").count() == 0
+    assert scan_raw_partition(spark, raw_root, "2024-03-03").count() == kept > 0
+
+
+def test_a_second_validation_replaces_the_first(spark):
+    from lakesync.plans.monitoring import validate_change_batch
+
+    root = fs.new_work_dir(spark, "validated")
+    failing = validate_change_batch(spark, DATA, root).count()
+    assert validate_change_batch(spark, DATA, root).count() == failing > 0
+    accepted = VersionedTable(spark, f"{root}/accepted").read()
+    assert accepted.count() + failing == spark.read.parquet(f"{DATA}/position_changes.parquet").count()
+
+
 def test_raw_partition_scan_prunes_to_one_folder(spark):
     from lakesync.sources.landing import scan_raw_partition
 

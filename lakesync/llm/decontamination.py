@@ -1,15 +1,11 @@
 """Find benchmark items inside documents, also when some words were changed.
 
-Each document is cut into windows as long as an item. A random walk over a window
-embeds it: every step writes the current word and moves on or stays, as a random
-function of word and step tells. Texts that differ by few insertions, deletions or
-replacements then differ in few steps. Hashing the words at a few random steps makes
-such texts collide; ``REPEATS`` independent walks bring the chance of a collision
-near one. Colliding pairs are checked by their exact edit distance in words.
-
-Windows that cannot be near any item are left out first: an edit breaks ``RUN`` runs of
-``RUN`` words at most, so a near window keeps a known number of the items' runs. Of
-windows that overlap almost wholly, those with the most runs are compared.
+An item is compared with windows of a document that are as long as the item, by their
+edit distance in words. To find the windows that can be near, each item is cut into
+one piece more than the edits it may have: whatever the edits are, they leave one piece
+whole. So every window near an item holds one of its pieces word for word, moved by half
+of the edits at most, and only windows around such shared pieces are compared. No near
+window is missed, and no item has a say in how another one is aligned.
 """
 
 from __future__ import annotations
@@ -24,113 +20,125 @@ from pyspark.sql import functions as F
 
 from lakesync.llm import words as W
 
-REPEATS = 16
-SAMPLED = 2
 MAX_CHANGED = 0.15
-RUN = 3
 ITEMS_AT_ONCE = 20_000
 """Items are shipped to the tasks in blocks of at most about this many."""
 FLAGS = 1 << 22
+PAIRS_AT_ONCE = 1 << 17
+"""Places of shared pieces are followed up in blocks of about this many."""
+CELLS_AT_ONCE = 1 << 22
+"""Windows are compared in blocks of about this many words."""
 
 
-class Walk(NamedTuple):
-    """Random bits by step and word class, and the steps whose words are compared."""
+def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """Insertions, deletions and replacements that turn ``a`` into ``b``; ``most + 1`` if there are more.
 
-    salt: np.ndarray
-    steps: np.ndarray
-
-
-def walks(length: int) -> list[Walk]:
-    rng = np.random.default_rng(length)
-    steps = 3 * length
-    return [Walk(rng.integers(1, 1 << 62, steps, dtype=np.uint64) | np.uint64(1), np.sort(rng.integers(0, 2 * length, SAMPLED))) for _ in range(REPEATS)]
-
-
-def embedded(rows: np.ndarray, walk: Walk) -> np.ndarray:
-    """A hash of the words that each row's walk writes at the sampled steps."""
-    at, key = np.zeros(len(rows), dtype=np.int64), np.zeros(len(rows), dtype=np.uint64)
-    every, length = np.arange(len(rows)), rows.shape[1]
-    for step in range(int(walk.steps[-1]) + 1):
-        word = np.where(at < length, rows[every, np.minimum(at, length - 1)], np.uint64(0))
-        for _ in range(int((walk.steps == step).sum())):
-            key = W.mix(key * W.GRAM_BASE + word + np.uint64(1))
-        at += ((word * walk.salt[step]) >> np.uint64(63)).astype(np.int64)
-    return key
-
-
-def edit_distance(a: list, b: list, most: int) -> int:
-    """Insertions, deletions and replacements that turn ``a`` into ``b``; ``most + 1`` if there are more."""
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        above, row[0] = row[0], i
-        for j, y in enumerate(b, 1):
-            above, row[j] = row[j], min(above + (x != y), row[j] + 1, row[j - 1] + 1)
-        if min(row) > most:
-            return most + 1
-    return min(row[-1], most + 1)
+    Both hold one text, or equally many texts of one length as rows. The table of
+    distances between beginnings is filled along its diagonals of equal total length, for
+    all rows at once, and only where at most ``most`` edits can lead and come back from.
+    """
+    a, b = np.atleast_2d(a), np.atleast_2d(b)[:, ::-1]
+    n, m = a.shape[1], b.shape[1]
+    out = np.full(len(a), most + 1)
+    if abs(n - m) > most:
+        return out
+    band = (most + abs(n - m)) // 2
+    middle = band + 1
+    # Column middle + k: the latest distance between i words of a and i - k of b.
+    row = np.abs(np.arange(-middle, middle + 1))
+    row[[0, -1]] = n + m + 1
+    cost, left = np.tile(row.astype(np.int32), (len(a), 1)), np.arange(len(a))
+    for both in range(2, n + m + 1):
+        low, high = max(-band, 2 - both, both - 2 * m), min(band, both - 2, 2 * n - both)
+        low += (low + both) % 2
+        high -= (high + both) % 2
+        if low > high:
+            continue
+        i, j, size = (both + low) // 2, (both - low) // 2, (high - low) // 2 + 1
+        differs = a[:, i - 1 : i - 1 + size] != b[:, m - j : m - j + size]
+        at, end = middle + low, middle + high
+        beside = np.minimum(cost[:, at - 1 : end : 2], cost[:, at + 1 : end + 2 : 2]) + 1
+        cost[:, at : end + 1 : 2] = np.minimum(cost[:, at : end + 1 : 2] + differs, beside)
+        if both % 16 == 0:
+            near = cost.min(axis=1) <= most
+            if not near.all():
+                a, b, cost, left = a[near], b[near], cost[near], left[near]
+                if not len(left):
+                    return out
+    out[left] = np.minimum(cost[:, middle + n - m], most + 1)
+    return out
+
+
+class Pieces(NamedTuple):
+    """Pieces of one length: sorted distinct hashes, and for each the items that have it and where."""
+
+    flags: np.ndarray
+    hashes: np.ndarray
+    first: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
 
 
 class Items:
-    """Benchmark items by length, with their walks."""
+    """Benchmark items, indexed by their pieces."""
 
     def __init__(self, ids: list[int], texts: pa.Array) -> None:
         found = W.find_words(texts, lower=True)
-        hashes = W.word_hashes(found)
-        self.flags = np.zeros(FLAGS, dtype=bool)
-        runs, _ = W.gram_hashes(hashes, found.first, RUN)
-        self.flags[(runs % np.uint64(FLAGS)).astype(np.int64)] = True
-        self.groups = {}
-        sizes = np.diff(found.first)
-        for n in np.unique(sizes[sizes > 0]).tolist():
-            own = np.flatnonzero(sizes == n)
-            rows = hashes[found.first[own][:, None] + np.arange(n)]
-            tables = []
-            for walk in walks(n):
-                table: dict[int, list[int]] = {}
-                for k, key in enumerate(embedded(rows, walk).tolist()):
-                    table.setdefault(key, []).append(k)
-                tables.append((walk, table))
-            marks = np.zeros(1 << 16, dtype=bool)
-            if n >= RUN:
-                starts = (found.first[own][:, None] + np.arange(n - RUN + 1)).ravel()
-                marks[(W.range_hashes(hashes, starts, starts + RUN, W.GRAM_BASE) & np.uint64(65535)).astype(np.int64)] = True
-            self.groups[n] = [ids[i] for i in own], rows, tables, marks
-
-    def matches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """(text, item, first word, words, distance) of windows near an item."""
-        runs, at = W.gram_hashes(hashes, first, RUN)
-        hit = np.zeros(len(hashes) + 1, dtype=np.int64)
-        hit[at + 1] = self.flags[(runs % np.uint64(FLAGS)).astype(np.int64)]
-        hits = np.cumsum(hit)
-        last = np.repeat(first[1:], np.diff(first))
-        low = np.zeros(len(hashes), dtype=np.int64)
-        low[at] = (runs & np.uint64(65535)).astype(np.int64)
-        for n, (ids, rows, tables, marks) in self.groups.items():
-            most = int(MAX_CHANGED * n)
-            if len(hashes) < n:
-                continue
-            own = max(n - RUN + 1, 0)
-            kept = hits[own : len(hashes) - n + 1 + own] - hits[: len(hashes) - n + 1]
-            near = np.flatnonzero(kept >= own - RUN * most)
-            near = near[near + n <= last[near]]
-            # Of those, the ones with runs of items of just this length.
-            near = near[marks[low[near[:, None] + np.arange(own)]].sum(axis=1) >= own - RUN * most]
-            for step in range(1, most + 2):
-                near = near[(kept[near] >= kept[np.maximum(near - step, 0)]) & (kept[near] >= kept[np.minimum(near + step, len(kept) - 1)])]
-            if not len(near):
-                continue
-            windows = hashes[near[:, None] + np.arange(n)]
-            tried = set()
-            for walk, table in tables:
-                for i, key in enumerate(embedded(windows, walk).tolist()):
-                    for item in table.get(key, ()):
-                        if (i, item) not in tried:
-                            tried.add((i, item))
-                            same = np.array_equal(rows[item], windows[i])
-                            distance = 0 if same else edit_distance(rows[item].tolist(), windows[i].tolist(), most)
-                            if distance <= most:
-                                text = int(np.searchsorted(first, near[i], side="right")) - 1
-                                yield text, ids[item], int(near[i] - first[text]), n, distance
+        self.ids, self.hashes, self.first = np.array(ids, dtype=object), W.word_hashes(found), found.first
+        self.sizes = np.diff(found.first)
+        self.most = (MAX_CHANGED * self.sizes).astype(np.int64)
+        lengths = self.sizes // (self.most + 1)
+        self.pieces = {}
+        for length in np.unique(lengths[self.sizes > 0]).tolist():
+            own = np.flatnonzero((lengths == length) & (self.sizes > 0))
+            item = np.repeat(own, self.most[own] + 1)
+            offset = (np.arange(len(item)) - np.repeat(np.cumsum(self.most[own] + 1) - self.most[own] - 1, self.most[own] + 1)) * length
+            begin = self.first[item] + offset
+            keys = W.range_hashes(self.hashes, begin, begin + length, W.GRAM_BASE)
+            order = np.argsort(keys, kind="stable")
+            hashes, first = np.unique(keys[order], return_index=True)
+            flags = np.zeros(FLAGS, dtype=bool)
+            flags[(hashes % np.uint64(FLAGS)).astype(np.int64)] = True
+            self.pieces[length] = Pieces(flags, hashes, np.append(first, len(keys)), item[order], offset[order])
+
+    def matches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """(text, item, first word, words, distance) of windows near an item, as arrays."""
+        text_of = W.run_lengths_to_index(first)
+        for length, pieces in self.pieces.items():
+            grams, at = W.gram_hashes(hashes, first, length)
+            maybe = np.flatnonzero(pieces.flags[(grams % np.uint64(FLAGS)).astype(np.int64)])
+            which = np.minimum(np.searchsorted(pieces.hashes, grams[maybe]), len(pieces.hashes) - 1)
+            same = pieces.hashes[which] == grams[maybe]
+            at, which = at[maybe[same]], which[same]
+            ends = np.cumsum(pieces.first[which + 1] - pieces.first[which])
+            begin = 0
+            while begin < len(at):
+                done = ends[begin - 1] if begin else 0
+                end = max(int(np.searchsorted(ends, done + PAIRS_AT_ONCE, side="right")), begin + 1)
+                counts = np.diff(ends[begin:end], prepend=done)
+                entry = np.repeat(pieces.first[which[begin:end]] - (ends[begin:end] - counts - done), counts) + np.arange(counts.sum())
+                place = np.repeat(at[begin:end], counts)
+                yield from self._compared(hashes, first, text_of, pieces.item[entry], place - pieces.offset[entry], text_of[place])
+                begin = end
+
+    def _compared(self, hashes, first, text_of, item, start, text) -> Iterator[tuple[np.ndarray, ...]]:
+        """The windows near ``item`` that begin at ``start`` or up to half of the item's edits beside it."""
+        for n in np.unique(self.sizes[item]).tolist():
+            own = self.sizes[item] == n
+            most = int(self.most[item[own][0]])
+            moved = np.arange(-(most // 2), most // 2 + 1)
+            starts, texts = (start[own][:, None] + moved).ravel(), np.repeat(text[own], len(moved))
+            inside = (starts >= first[texts]) & (starts + n <= first[texts + 1])
+            pairs = np.unique(starts[inside] * len(self.sizes) + np.repeat(item[own], len(moved))[inside])
+            step = max(CELLS_AT_ONCE // n, 1)
+            for begin in range(0, len(pairs), step):
+                starts, items = np.divmod(pairs[begin : begin + step], len(self.sizes))
+                words = np.arange(n)
+                distance = edit_distance(self.hashes[self.first[items][:, None] + words], hashes[starts[:, None] + words], most)
+                near = distance <= most
+                if near.any():
+                    starts, items = starts[near], items[near]
+                    yield text_of[starts], self.ids[items], starts - first[text_of[starts]], np.full(len(starts), n), distance[near]
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
@@ -164,8 +172,8 @@ def _matches(docs: DataFrame, items: pa.Table) -> DataFrame:
                 texts = W.find_words(batch.column("text").slice(begin, end - begin), lower=True)
                 found = list(known.matches(W.word_hashes(texts), texts.first))
                 if found:
-                    text, item, start, words, distance = zip(*found)
-                    ids = batch.column("id").take(pa.array([t + begin for t in text]))
+                    text, item, start, words, distance = (np.concatenate(c) for c in zip(*found))
+                    ids = batch.column("id").take(pa.array(text + begin))
                     yield pa.RecordBatch.from_arrays(
                         [ids, pa.array(item, pa.int64()), *(pa.array(c, pa.int32()) for c in (start, words, distance))],
                         names=["id", "item", "start", "words", "distance"])

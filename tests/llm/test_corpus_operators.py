@@ -159,6 +159,41 @@ def test_benchmark_items_are_found_after_edits(table):
     assert len(got) >= 27
 
 
+def changes(a, b):
+    """Insertions, deletions and replacements between two lists."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            above, row[j] = row[j], min(above + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_benchmark_matches_equal_window_by_window(table):
+    rng = random.Random(11)
+    items = [rng.choices(VOCABULARY, k=k) for k in (3, 7, 13, 20, 20, 20, 21, 34)]
+    rows = []
+    for i, item in enumerate(items):
+        for place in (0, 2, len(item) // 2, len(item) - 1):
+            edited = item[:]
+            edited[place] = "other"
+            if place:
+                del edited[place // 2]
+            # Another item follows directly, so windows between the two hold words of both.
+            rows.append(" ".join(rng.choices(VOCABULARY, k=9) + edited + items[i - 1] + rng.choices(VOCABULARY, k=9)))
+    want = {}
+    for d, row in enumerate(rows):
+        text = row.split()
+        for i, item in enumerate(items):
+            n, most = len(item), int(decontamination.MAX_CHANGED * len(item))
+            near = [(changes(item, text[s : s + n]), s, n) for s in range(len(text) - n + 1)]
+            if near and min(near)[0] <= most:
+                want[d, i] = min(near)
+    named = table([" ".join(i) for i in items], "item_id long, text string")
+    got = decontamination.find_items(table(rows), named).collect()
+    assert {(r.doc_id, r.item_id): (r.distance, r.start, r.words) for r in got} == want
+
+
 def test_edit_distance():
     assert decontamination.edit_distance(list("kitten"), list("sitting"), 5) == 3
     assert decontamination.edit_distance(list("abc"), list("xyz"), 1) == 2

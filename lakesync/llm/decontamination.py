@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakesync.llm import words as W
 
-MAX_CHANGED = 0.15
+MAX_CHANGED = 0.2
 ITEMS_AT_ONCE = 20_000
 """Items are shipped to the tasks in blocks of at most about this many."""
 FLAGS = 1 << 22

@@ -194,6 +194,15 @@ def test_benchmark_matches_equal_window_by_window(table):
     assert {(r.doc_id, r.item_id): (r.distance, r.start, r.words) for r in got} == want
 
 
+def test_benchmark_items_are_found_with_a_fifth_of_their_words_changed(table):
+    rng = random.Random(12)
+    items = [rng.choices(VOCABULARY, k=k) for k in (5, 10, 20, 35, 50)]
+    rows = [" ".join("other" if k % 5 == 2 else word for k, word in enumerate(item)) for item in items]
+    named = table([" ".join(i) for i in items], "item_id long, text string")
+    got = decontamination.find_items(table(rows), named).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in got} == {(i, i, len(item) // 5) for i, item in enumerate(items)}
+
+
 def test_edit_distance():
     assert decontamination.edit_distance(list("kitten"), list("sitting"), 5) == 3
     assert decontamination.edit_distance(list("abc"), list("xyz"), 1) == 2

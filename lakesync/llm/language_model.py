@@ -1,22 +1,25 @@
 """Score texts with a weighted backoff automaton learned from the corpus.
 
-States are histories, arcs are words. Each frequent word is a state, and each
-frequent pair of words an arc from the state of the first one. Where a state has
-no arc for a word, its failure arc leads to the root, at the price of a weight. The
+States are histories, arcs are words. Each word is a state, and each pair of words
+seen at least twice an arc from the state of the first one. Where a state has no arc
+for a word, its failure arc leads to the root, at the price of a weight. The
 root has an arc for every word of the training texts and one for all unseen words
 together. One walk from left to right carries the state and adds up logarithms.
 
 Counts are discounted by the share of words seen once, so the probabilities of
 all next words sum to one. They cover the whole corpus. Words and pairs are frequent if
 they make up at least a fixed share of all tokens, so there are at most 1 / share
-of them at any corpus size; these are shipped to the tasks. The root's arcs for all
-other words stay in a distributed table and are joined.
+of them at any corpus size; these are shipped to the tasks. All other words and pairs
+stay in distributed tables and are joined to the places where they occur. That is
+possible as the weight of a text is a sum: of each word at the root, of each word's
+failure arc, and of what an arc gains over failing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from math import log10
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesync.llm import words as W
+from lakesync.llm.tables import stored
 from lakesync.sources import fs
 
 SHARE = 1e-5
+"""Words and pairs that make up this share of all tokens are shipped to the tasks instead of joined."""
+SEEN = 2
+"""Pairs that occur this often are arcs."""
 HELD = 2_000_000
 END = np.uint64(1)
 """Stands for the end of a text among word hashes."""
@@ -63,41 +70,29 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-class Automaton(dict):
-    """Arc weights as base-10 logarithms: ``self[state * size + word]``.
+class Automaton:
+    """Arc weights as base-10 logarithms: ``self[state * size + word]``, for one arc or an array of them.
 
     States and words are numbers of frequent words. ``size - 1`` is the root as a
     state; as a word it is any other word, whose weight at the root is added later.
+    ``free`` is what the arcs of each state leave to its failure arc; without it,
+    ``pairs`` are all arcs there are.
     """
 
-    def __init__(self, words: np.ndarray, pairs: dict[int, int], total: int, discount: float) -> None:
-        super().__init__()
-        self.size, self.discount = len(words) + 1, discount
-        self.words, self.pairs = words.tolist(), pairs
-        self.root = [*np.log10((words - discount) / max(total, 1)).tolist(), 0.0]
-        self.free = [1.0] * self.size
-        for code, n in pairs.items():
-            self.free[code // self.size] -= (n - discount) / self.words[code // self.size]
-
-    def __missing__(self, arc: int) -> float:
-        state, word = divmod(arc, self.size)
-        weight = self.root[word]
-        if state < self.size - 1:
-            weight += log10(max(self.free[state], 1e-9))
-            if arc in self.pairs:
-                weight = log10((self.pairs[arc] - self.discount) / self.words[state] + 10**weight)
-        if len(self) < HELD:
-            self[arc] = weight
-        return weight
-
-    def walk(self, text: list[int]) -> float:
-        """Follow a text from the root; each word is the next state."""
-        size, total = self.size, 0.0
-        state = size - 1
-        for word in text:
-            total += self[state * size + word]
-            state = word
-        return total
+    def __init__(self, words: np.ndarray, pairs: dict[int, int], total: int, discount: float, free: np.ndarray | None = None) -> None:
+        self.size = len(words) + 1
+        self.arcs = np.array(sorted(pairs), dtype=np.int64)
+        state, word = np.divmod(self.arcs, self.size)
+        share = (np.array([pairs[a] for a in self.arcs.tolist()], dtype=np.int64) - discount) / words[state]
+        if free is None:
+            free = 1 - np.bincount(state, share, minlength=len(words))
+        root = (words - discount) / max(total, 1)
+        self.root, self.failure = np.append(np.log10(root), 0.0), np.append(np.log10(free), 0.0)
+        self.gain = np.append(np.log10(1 + share / (free[state] * root[word])), 0.0)
+
+    def __getitem__(self, arcs: Any) -> Any:
+        state, word = np.divmod(arcs, self.size)
+        return self.root[word] + self.failure[state] + self.gain[numbered(arcs, self.arcs)]
 
 
 def numbered(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -108,36 +103,51 @@ def numbered(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == hashes, at, len(frequent))
 
 
-def count_pairs(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """How often two frequent words follow each other in a text."""
-    size = len(frequent) + 1
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def pair_keys(hashes: np.ndarray) -> np.ndarray:
+    """One hash for each word and the next one."""
+    return (hashes[:-1] << np.uint64(1)) ^ hashes[1:]
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often two tokens follow each other in a text: ``word``, ``next`` and ``n``."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in rows:
             for begin, end in W.slices(batch.column("text")):
-                _, hashes, first = tokens(batch.column("text").slice(begin, end - begin))
-                words = numbered(hashes, shared.value)
-                joined = (words[:-1] < size - 1) & (words[1:] < size - 1) & (hashes[:-1] != END)
-                codes, n = np.unique((words[:-1] * size + words[1:])[joined], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], names=["code", "n"])
+                held.append(tokens(batch.column("text").slice(begin, end - begin))[1])
+                size += len(held[-1])
+                if size > HELD:
+                    yield counted(np.concatenate(held))
+                    held, size = [], 0
+        if held:
+            yield counted(np.concatenate(held))
+
+    def counted(hashes: np.ndarray) -> pa.RecordBatch:
+        first = np.flatnonzero(hashes[:-1] != END)
+        _, at, n = np.unique(pair_keys(hashes)[first], return_index=True, return_counts=True)
+        at = first[at]
+        return pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(hashes[at + 1].view(np.int64)), pa.array(n)], names=["word", "next", "n"])
 
-    return docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "word long, next long, n long").groupBy("word", "next").agg(F.sum("n").alias("n"))
 
 
-def rare_words(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Every occurrence of another word: ``id`` and ``word``."""
+def others(docs: DataFrame, frequent: np.ndarray, pairs: bool) -> DataFrame:
+    """Every occurrence of a word, or of a pair, that is not among the frequent ones: ``id`` and ``key``."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for begin, end in W.slices(batch.column("text")):
                 _, hashes, first = tokens(batch.column("text").slice(begin, end - begin))
-                rare = numbered(hashes, shared.value) == len(shared.value)
-                owner = np.repeat(np.arange(begin, end), np.diff(first))[rare]
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(hashes[rare].view(np.int64))], names=["id", "word"])
+                keys = pair_keys(hashes) if pairs else hashes
+                rare = numbered(keys, shared.value) == len(shared.value)
+                if pairs:
+                    rare &= hashes[:-1] != END
+                owner = np.repeat(np.arange(begin, end), np.diff(first))[: len(keys)][rare]
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(keys[rare].view(np.int64))], names=["id", "key"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, word long")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,30 +162,37 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     fs.work_root(docs.sparkSession)
     pick = lambda d: d.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     docs, training = pick(docs), pick(training)
-    words = count_words(training).checkpoint()
+    words = stored(count_words(training), "words")
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    top = words.where(F.col("n") >= SHARE * total).select("word", "n").toArrow()
+    arcs = stored(count_pairs(training).where(F.col("n") >= SEEN), "word-pairs")
+    taken = arcs.groupBy("word").agg(F.sum(F.col("n") - discount).alias("taken"))
+    words = stored(words.join(taken, "word", "left").select("word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("free")), "word-states")
+    is_frequent = F.col("n") >= SHARE * total
+    top = words.where(is_frequent).toArrow()
     hashes = np.asarray(top.column("word"), dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    frequent, counts = hashes[order], np.asarray(top.column("n"), dtype=np.int64)[order]
-    pairs = count_pairs(training, frequent).where(F.col("n") >= SHARE * total).toArrow()
-    pairs = dict(zip(pairs.column("code").to_pylist(), pairs.column("n").to_pylist()))
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, counts, pairs))
+    frequent, counts, free = hashes[order], np.asarray(top.column("n"), dtype=np.int64)[order], np.asarray(top.column("free"), dtype=np.float64)[order]
+    top = arcs.where(is_frequent).toArrow()
+    ends = [np.asarray(top.column(c), dtype=np.int64).view(np.uint64) for c in ("word", "next")]
+    pairs = dict(zip((numbered(ends[0], frequent) * (len(frequent) + 1) + numbered(ends[1], frequent)).tolist(), top.column("n").to_pylist()))
+    frequent_pairs = np.sort((ends[0] << np.uint64(1)) ^ ends[1])
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, counts, free, pairs))
     below = log10(total + 0.1 * (distinct + 1))
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts, pairs = shared.value
-        automaton = Automaton(counts, pairs, total, discount)
+        frequent, counts, free, pairs = shared.value
+        automaton = Automaton(counts, pairs, total, discount, free)
         base = np.append(np.log10(counts + 0.1) - below, 0.0)
         for batch in rows:
             for begin, end in W.slices(batch.column("text")):
                 _, hashes, first = tokens(batch.column("text").slice(begin, end - begin))
                 numbers = numbered(hashes, frequent)
                 known = np.add.reduceat((numbers < len(frequent)).astype(np.int64), first[:-1])
-                text = numbers.tolist()
-                score = [automaton.walk(text[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+                states = np.roll(numbers, 1)
+                states[first[:-1]] = len(frequent)
+                score = np.add.reduceat(automaton[states * automaton.size + numbers], first[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(begin, end - begin), pa.array(np.diff(first)), pa.array(known),
                      pa.array(np.add.reduceat(base[numbers], first[:-1])), pa.array(score)],
@@ -185,10 +202,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     walked = docs.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     seen = F.coalesce("n", F.lit(0))
     root_arc = F.log10(F.when(seen > 0, seen - discount).otherwise(max(discount * distinct, 1)) / max(total, 1))
-    others = rare_words(docs, frequent).join(words.select("word", "n"), "word", "left").groupBy("id").agg(
+    rare = others(docs, frequent, pairs=False).join(words.withColumnRenamed("word", "key"), "key", "left").groupBy("id").agg(
         F.sum((seen > 0).cast("long")).alias("n_known"), F.sum(F.log10(seen + 0.1) - below).alias("base_score"),
-        F.sum(root_arc).alias("score"))
-    both = walked.unionByName(others, allowMissingColumns=True)
+        F.sum(root_arc + F.log10(F.coalesce("free", F.lit(1.0)))).alias("score"))
+    following = words.select(F.col("word").alias("next"), ((F.col("n") - discount) / max(total, 1)).alias("root"))
+    before = words.select("word", (F.col("n") * F.col("free")).alias("left"))
+    gains = stored(arcs.where(~is_frequent).join(before, "word").join(following, "next").select(
+        F.shiftleft("word", 1).bitwiseXOR(F.col("next")).alias("key"),
+        F.log10(1 + (F.col("n") - discount) / (F.col("left") * F.col("root"))).alias("gain")), "pair-gains")
+    gained = others(docs, frequent_pairs, pairs=True).join(gains, "key").groupBy("id").agg(F.sum("gain").alias("score"))
+    both = walked.unionByName(rare, allowMissingColumns=True).unionByName(gained, allowMissingColumns=True)
     return both.groupBy("id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).withColumnRenamed("id", id_col)

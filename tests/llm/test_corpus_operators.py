@@ -235,6 +235,29 @@ def test_language_model_counts_and_sums_to_one(table):
         assert 10 ** automaton[state * 3] + 10 ** automaton[state * 3 + 1] < 1
 
 
+@pytest.mark.parametrize("share", [1e-5, 0.01, 1.0])
+def test_every_repeated_pair_counts_in_the_language_model(table, monkeypatch, share):
+    monkeypatch.setattr(language_model, "SHARE", share)
+    rows = texts_with_copies(13, 40)
+    tokens = {i: [*words((t or "").lower()), None] for i, t in enumerate(rows)}
+    learned = [ws for i, ws in tokens.items() if i % 2]
+    counts = Counter(w for ws in learned for w in ws)
+    pairs = Counter(p for ws in learned for p in zip(ws, ws[1:]))
+    total, n = sum(counts.values()), Counter(counts.values())
+    discount = min(max(n[1] / max(n[1] + 2 * n[2], 1), 0.1), 0.9)
+    free = Counter(dict.fromkeys(counts, 1.0))
+    for (a, _), k in pairs.items():
+        free[a] -= (k - discount) / counts[a] if k > 1 else 0
+
+    def weight(a, b):
+        root = (counts[b] - discount if counts[b] else max(discount * len(counts), 1)) / total
+        return np.log10((free[a] if counts[a] else 1) * root + ((pairs[a, b] - discount) / counts[a] if pairs[a, b] > 1 else 0))
+
+    docs = table(rows)
+    for r in language_model.score_texts(docs, docs.where("doc_id % 2 = 1")).collect():
+        assert r.score == pytest.approx(sum(weight(a, b) for a, b in zip(["no word"] + tokens[r.doc_id], tokens[r.doc_id])))
+
+
 def test_chain_marginals_equal_enumeration():
     rng = np.random.default_rng(0)
     scores, moves = rng.normal(size=6), np.array([-1.0, 0.5, 1.2])

@@ -316,6 +316,15 @@ def test_strict_personal_data_equals_plain_patterns(table):
         assert r.spans == ",".join(want)
 
 
+def test_cards_and_addresses_inside_longer_runs(table):
+    # Made-up numbers.
+    rows = ["7 4111 1111 1111 1111 is it", "4111111111111112 4111111111111111", "at 10[.]0 [dot] 0.1 or 999.10.0.0.1", "1 " * 20_000, "4111 1111 1111 1112 5", *ODD]
+    anything = personal_data.Detector(lambda row: F.lit(9.0), {1: 0.5})
+    found = personal_data.find_personal_data(table(rows), anything).select("doc_id", personal_data.spans_text("spans").alias("spans"))
+    got = {r.doc_id: r.spans for r in found.collect() if r.spans}
+    assert got == {0: "card:2:21", 1: "card:17:33", 2: "ip:3:19,ip:27:35"}
+
+
 def test_redaction_keeps_everything_else(table):
     found = personal_data.find_personal_data(table(PRIVATE[:4]), personal_data.Detector(None, {}))
     got = {r.doc_id: r.text for r in personal_data.redact(found).collect()}

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +53,31 @@ def gram_buckets(found: W.Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_languages(docs: DataFrame, rows: int = 4000, lang_col: str = "lang", text_col: str = "text") -> tuple[list[str], np.ndarray]:
-    """Log-likelihood of each n-gram bucket per language, from at most ``rows`` documents chosen by hash."""
+    """All languages of the documents, and the log-likelihood of each n-gram bucket per language.
+
+    Each language is learned from about ``rows`` of its distinct texts, chosen by hash, or
+    from all if it has fewer.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = known.orderBy(F.xxhash64("text"), "text", "lang").limit(rows).toArrow()
-    langs = sorted(set(sample.column("lang").to_pylist()))
-    which = np.array([langs.index(x) for x in sample.column("lang").to_pylist()], dtype=np.int64)
+    place = F.xxhash64("text")
+    sizes = sorted(known.groupBy("lang").agg(F.approx_count_distinct(place)).collect())
+    langs = [lang for lang, _ in sizes]
     counts = np.full((len(langs), BUCKETS), SMOOTHING)
-    texts = sample.column("text").combine_chunks() if len(sample) else pa.array([], pa.string())
-    for begin, end in W.slices(texts):
-        bucket, owner = gram_buckets(W.find_words(texts.slice(begin, end - begin), lower=True))
-        counts += np.bincount(which[owner + begin] * BUCKETS + bucket, minlength=counts.size).reshape(counts.shape)
+    if not langs:
+        return langs, counts
+    shares = docs.sparkSession.createDataFrame([(lang, min(rows / max(n, 1), 1.0)) for lang, n in sizes], "lang string, share double")
+    sample = known.join(F.broadcast(shares), "lang").where(F.pmod(place, F.lit(1 << 30)) < F.col("share") * (1 << 30)).select("lang", "text").distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            which = np.asarray(pc.index_in(batch.column("lang"), pa.array(langs, batch.column("lang").type)), dtype=np.int64)
+            for begin, end in W.slices(batch.column("text")):
+                bucket, owner = gram_buckets(W.find_words(batch.column("text").slice(begin, end - begin), lower=True))
+                cells, n = np.unique(which[owner + begin] * BUCKETS + bucket, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
+
+    found = sample.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts.ravel()[np.asarray(found.column("cell"), dtype=np.int64)] += np.asarray(found.column("n"))
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True))
 
 

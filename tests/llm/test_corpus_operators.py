@@ -219,6 +219,14 @@ def test_language_from_text_markup_and_host(spark, table):
     assert {r.page_id: r.lang for r in found.collect()} == want
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    rows = [("the same text again", "en")] * 300 + [(f"the text number {'x' * i}", "en") for i in range(100)]
+    rows += [("der text und nicht", "de"), ("le texte et la page", "fr"), ("el texto y la casa", "es"), (None, "it"), ("no language", None)]
+    langs, likelihood = language.learn_languages(spark.createDataFrame(rows, "text string, lang string").repartition(3), rows=2)
+    assert langs == ["de", "en", "es", "fr"]
+    assert (likelihood.max(axis=1) > likelihood.min(axis=1)).all()
+
+
 def test_language_model_counts_and_sums_to_one(table):
     rows = texts_with_copies(8, 40)
     tokens = {i: [*words((t or "").lower()), None] for i, t in enumerate(rows)}

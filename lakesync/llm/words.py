@@ -57,16 +57,22 @@ def text_offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], dtype=kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text, by byte position. A null text has none."""
+def find_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in one array, and where each text begins and ends. A null text has none."""
     if texts.null_count:
         texts = texts.fill_null("")
     offsets = text_offsets(texts) if len(texts) else np.zeros(1, dtype=np.int64)
     size = int(offsets[-1] - offsets[0])
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8, count=size, offset=int(offsets[0])) if size else np.zeros(0, np.uint8)
+    return data, offsets - offsets[0]
+
+
+def find_words(texts: pa.Array, lower: bool = False) -> Words:
+    """Words of every text, by byte position. A null text has none."""
+    data, offsets = find_bytes(texts)
     if lower:
         data = LOWER[data]
-    offsets = offsets - offsets[0]
+    size = len(data)
     inside = np.zeros(size + 1, dtype=bool)
     np.logical_not(SPACE[data], out=inside[:size])
     before = np.empty(size + 1, dtype=bool)

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesync.llm.words import CHUNK_BYTES, find_bytes, mix
+from lakesync.llm.words import CHUNK_BYTES, find_bytes, mix, slices
 
 OTHER, LETTER, NUMBER, WHITE = range(4)
 CLASSES = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", WHITE: r"\p{White_Space}+"}
@@ -34,6 +34,8 @@ PAD = 255
 """A byte that no UTF-8 text holds."""
 LONGEST_ROW = 64
 """Longer pieces are encoded one by one, all places of a pair at a time."""
+DECODED = 1 << 18
+"""So many tokens are spelled at once, which bounds the memory of a worker."""
 
 
 class Pairs(NamedTuple):
@@ -302,6 +304,14 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, n
     return np.diff(totals[np.searchsorted(cuts, offsets, side="right") - 1]), np.concatenate(ids)
 
 
+def spell(ids: np.ndarray, offsets: np.ndarray, spelled: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens, and how many of them belong to each text."""
+    lengths = begins[ids + 1] - begins[ids]
+    upto = np.append(0, np.cumsum(lengths))
+    parts = [spelled[spread(begins[ids[i : i + DECODED]], lengths[i : i + DECODED])] for i in range(0, len(ids), DECODED)]
+    return np.concatenate([*parts, np.zeros(0, np.uint8)]), np.diff(upto[offsets])
+
+
 def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """A column of byte strings that lie one after the other in ``values``."""
     offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
@@ -318,9 +328,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids = encode_texts(batch.column("text"), shared.value)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts), packed(ids.astype("<u4"), 4 * counts)],
-                                             names=["id", "n_tokens", "tokens"])
+            for a, b in slices(batch.column("text")):
+                rows = batch.slice(a, b - a)
+                counts, ids = encode_texts(rows.column("text"), shared.value)
+                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(counts), packed(ids.astype("<u4"), 4 * counts)],
+                                                 names=["id", "n_tokens", "tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.make_valid_utf8(F.col(f"`{text_col}`").cast("string")).alias("text"))
@@ -335,13 +347,12 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, tokens_col: str = "tokens"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spelled, begins = shared.value
         for batch in batches:
-            data, offsets = find_bytes(batch.column(tokens_col))
-            ids = data.view("<u4")
-            lengths = begins[ids + 1] - begins[ids]
-            upto = np.append(0, np.cumsum(lengths))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in fields), packed(spelled[spread(begins[ids], lengths)], np.diff(upto[offsets // 4]))],
-                names=[*(f.name for f in fields), bytes_col])
+            for a, b in slices(batch.column(tokens_col)):
+                rows = batch.slice(a, b - a)
+                data, offsets = find_bytes(rows.column(tokens_col))
+                values, lengths = spell(data.view("<u4"), offsets // 4, spelled, begins)
+                yield pa.RecordBatch.from_arrays([*(rows.column(f.name) for f in fields), packed(values, lengths)],
+                                                 names=[*(f.name for f in fields), bytes_col])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     return tokens.select(*(F.col(f"`{f.name}`") for f in fields)).mapInArrow(run, f"{schema}, `{bytes_col}` binary")

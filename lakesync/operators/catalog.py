@@ -7,7 +7,7 @@ catalog at once as joins and aggregations; nothing is fetched per table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Source type name renamed when a contract is generated.
@@ -65,12 +65,23 @@ def contract_columns(objects: DataFrame, columns: DataFrame, types: DataFrame, i
     )
 
 
-def contract_documents(rows: DataFrame) -> DataFrame:
+def extract_query(alias: str | Column = "t", ends: str = "", hint: str = "") -> Column:
+    """The query that reads a table's kept columns (``cols``) in full; ``ends`` stands before and after it."""
+    alias = F.lit(alias) if isinstance(alias, str) else alias
+    names = F.transform("cols", lambda c: F.concat(alias, F.lit("."), c["column_name"]))
+    return F.concat(F.lit(f"{ends}select "), F.array_join(names, ", "), F.lit(" from "), F.col("schema_name"),
+                    F.lit("."), F.col("table_name"), F.lit(" "), alias, F.lit(f"{hint}{ends}"))
+
+
+def contract_documents(rows: DataFrame, query: Column | None = None) -> DataFrame:
     """One contract document (JSON text) per object from its kept columns.
 
-    Columns are gathered per table, so a group holds one table's width of
-    entries (bounded by the source database's column limit), never table data.
+    ``rows`` may name the ``alias`` of each table ('t' otherwise), and ``query`` its
+    full-extract query. Columns are gathered per table, so a group holds one table's
+    width of entries (bounded by the source database's column limit), never table data.
     """
+    if "alias" not in rows.columns:
+        rows = rows.withColumn("alias", F.lit("t"))
     entry = F.struct(
         F.col("ordinal"),
         F.col("table_name").alias("table_name"),
@@ -79,18 +90,23 @@ def contract_documents(rows: DataFrame) -> DataFrame:
         F.col("primary_key").alias("primary_key"),
         F.lit(False).alias("row_num"),
         F.lit(False).alias("column_where"),
-        F.lit("t").alias("alias"),
+        F.col("alias"),
         F.lit(False).alias("column_operation"),
     )
-    grouped = rows.groupBy("object_id", "schema_name", "table_name", "contract_file").agg(
+    grouped = rows.groupBy("object_id", "schema_name", "table_name", "contract_file", "alias").agg(
         F.sort_array(F.collect_list(entry)).alias("cols"))
-    names = F.transform("cols", lambda c: F.concat(F.lit("t."), c["column_name"]))
-    query = F.concat(F.lit("select "), F.array_join(names, ", "), F.lit(" from "), F.col("schema_name"),
-                     F.lit("."), F.col("table_name"), F.lit(" t"))
+    grouped = grouped.withColumn("query_full", extract_query() if query is None else query)
     body = F.struct(
         F.col("table_name").alias("table"),
-        query.alias("query_full"),
+        F.col("query_full"),
         F.lit("").alias("query_delta"),
         F.transform("cols", lambda c: c.dropFields("ordinal")).alias("columns"),
     )
-    return grouped.select("object_id", "contract_file", F.to_json(body).alias("body"))
+    return grouped.select("object_id", "contract_file", "query_full", F.size("cols").cast("long").alias("columns"), F.to_json(body).alias("body"))
+
+
+def own_files(documents: DataFrame) -> DataFrame:
+    """``documents`` with a file for each: where tables share a ``contract_file``, the object id is added to its name."""
+    tables = F.count(F.lit(1)).over(Window.partitionBy("contract_file"))
+    named = F.concat(F.regexp_replace("contract_file", r"\.json$", ""), F.lit("-"), F.col("object_id").cast("string"), F.lit(".json"))
+    return documents.withColumn("contract_file", F.when(tables > 1, named).otherwise(F.col("contract_file")))

@@ -9,12 +9,14 @@ last published day and readers never see a half-merged state.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions.text import landing_day
+from lakesync.operators.frames import union_by_name
 from lakesync.plans.positions import (
     FULL_LOAD_RUN_DAY,
     TABLE_FOLDER,
@@ -32,6 +34,9 @@ from lakesync.sources.landing import (
     landed_on,
     overwrite_raw_day,
     previous_day,
+    scan_landing_changes,
+    scan_landing_full,
+    scan_raw_log,
     scan_raw_partition,
     stamp_changes,
     stamp_full_load,
@@ -99,6 +104,31 @@ def rerun_raw_partition(spark: SparkSession, data_dir: str, day: str = "2024-03-
     return scan_raw_partition(spark, raw_root, day)
 
 
+def land_table_folder(spark: SparkSession, root: str, table: str = TABLE_FOLDER, run_day: str = FULL_LOAD_RUN_DAY,
+                      clock: str | None = None, raw_root: str | None = None) -> DataFrame:
+    """Land everything that a table's landing folder holds, and return the whole raw log.
+
+    The files directly in ``<root>/<table>`` are the full load, filed under the day
+    before ``run_day``. Those in its ``yyyy/MM/dd`` folders are changes, filed under
+    the day of their folder whatever their commit times. Files may differ in their
+    columns. All rows are stamped with ``clock`` (``run_day`` midnight UTC by default)
+    and appended in one write, so a failed run leaves no half-landed log.
+    """
+    stamp = utc_timestamp(clock or f"{run_day} 00:00:00")
+    full, changes = scan_landing_full(spark, root, table), scan_landing_changes(spark, root, table)
+    parts = [] if full is None else [stamp_full_load(full, stamp, previous_day(run_day))]
+    if changes is not None:
+        parts.append(stamp_changes(changes, stamp))
+    if not parts:
+        raise FileNotFoundError(f"{root}/{table} holds no landing files")
+    rows = reduce(union_by_name, parts)
+    first, last = ["sys_operation", "sys_commit_time", "sys_file_name"], ["sys_commit_timestamp", "sys_file_date"]
+    rows = rows.select(*first, *[F.col(f"`{c}`") for c in rows.columns if c not in first + last], *[c for c in last if c in rows.columns])
+    raw_root = raw_root or fs.new_work_dir(spark, f"raw-{table.replace('/', '-')}")
+    write_raw_append(rows, raw_root)
+    return scan_raw_log(spark, raw_root)
+
+
 def build_raw_log(spark: SparkSession, data_dir: str, raw_root: str) -> None:
     """The raw log of the full load and of every landing day, in two parallel writes.
 

@@ -25,6 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches any path."""
+    fs, p = _path(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """Total bytes under a path (a file or a folder)."""
     fs, p = _path(spark, path)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesync.functions.text import day_folder, landing_day
+from lakesync.sources import fs
 
 LANDING_FILE = "landing_file"
 OP = "Op"
@@ -46,16 +47,30 @@ def previous_day(day: str) -> str:
     return (dt.date.fromisoformat(day) - dt.timedelta(days=1)).isoformat()
 
 
-def scan_landing_full(spark: SparkSession, root: str) -> DataFrame:
-    """The full-load extract: Parquet files directly under ``root``, not the dated folders."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/*.parquet")
-    return df.withColumn(LANDING_FILE, F.col("_metadata.file_path"))
+DATED = "[0-9][0-9][0-9][0-9]/[0-9][0-9]/[0-9][0-9]"
 
 
-def scan_landing_day(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """One landing day of changes, read from the ``yyyy/MM/dd`` folder of ``day``."""
-    df = spark.read.parquet(f"{root.rstrip('/')}/{day_folder(day)}")
-    return df.withColumn(LANDING_FILE, F.col("_metadata.file_path"))
+def scan_landing_full(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The full-load extract of a table: the Parquet files directly in ``<root>/<table>``, none from its subfolders."""
+    return _scan_files(spark, root, f"{table}/*.parquet", 1 + table.count("/") + 1)
+
+
+def scan_landing_changes(spark: SparkSession, root: str, table: str, day: str | None = None) -> DataFrame | None:
+    """The change files of a table, from its dated ``yyyy/MM/dd`` folders: those of one day, or all."""
+    return _scan_files(spark, root, f"{table}/{day_folder(day) if day else DATED}/*.parquet", 4 + table.count("/") + 1)
+
+
+def _scan_files(spark: SparkSession, root: str, files: str, depth: int) -> DataFrame | None:
+    """Rows of all matching files with their path below ``root``, or None without files.
+
+    A column is taken if any file has it, and is null for the files that lack it.
+    """
+    pattern = f"{root.rstrip('/')}/{files}"
+    if not fs.any_match(spark, pattern):
+        return None
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below_root = F.element_at(F.regexp_extract_all(path, F.lit(f"(?:[^/]+/){{{depth - 1}}}[^/]+$"), 0), 1)
+    return spark.read.option("mergeSchema", "true").parquet(pattern).withColumn(LANDING_FILE, below_root)
 
 
 def landed_on(df: DataFrame, day: str, table_folder: str = "") -> DataFrame:
@@ -130,6 +145,12 @@ def overwrite_raw_day(df: DataFrame, root: str, day: str, files: int = 10) -> No
     df.drop("sys_file_date").repartition(files).write.mode("overwrite").parquet(f"{root}/sys_file_date={day}")
 
 
+def scan_raw_log(spark: SparkSession, root: str) -> DataFrame:
+    """The raw log with the partition day as text. A column that only some days have is null for the others."""
+    df = spark.read.option("mergeSchema", "true").parquet(root)
+    return df.withColumn("sys_file_date", F.col("sys_file_date").cast("string"))
+
+
 def scan_raw_partition(spark: SparkSession, root: str, day: str) -> DataFrame:
     """One ``sys_file_date`` partition of the raw log, the day kept as text.
 

@@ -13,16 +13,17 @@ almost only in toxic ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesync.llm import words as W
-from lakesync.llm.training import fit_logistic, labelled_sample
+from lakesync.llm.tables import stored
+from lakesync.llm.training import fit_logistic
 
 BUCKETS = 1 << 18
 PREFIXES = (4, 5)
@@ -89,17 +90,47 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def label_words(columns: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """1 for words of toxic documents with a feature that is found almost only there."""
-    out = np.zeros(len(owner), dtype=bool)
-    for k in range(columns.shape[1]):
-        pairs = np.unique(columns[:, k].astype(np.int64) * len(toxic) + owner)
-        bucket, doc = pairs // len(toxic), pairs % len(toxic)
-        all_docs = np.bincount(bucket, minlength=BUCKETS)
-        bad_docs = np.bincount(bucket, toxic[doc], minlength=BUCKETS)
-        marked = (bad_docs >= MIN_DOCUMENTS) & (bad_docs >= MIN_SHARE * all_docs)
-        out |= marked[columns[:, k]]
-    return (out & (toxic[owner] > 0)).astype(np.float64)
+def sample_texts(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` labelled documents: ``place`` (by a hash of the id), ``text`` and ``toxic``.
+
+    Only ids are sorted. Of rows that share an id, one text is taken.
+    """
+    order = F.xxhash64(F.col("doc_id").cast("string"))
+    chosen = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull()).orderBy(order, "doc_id").limit(rows)
+    chosen = chosen.select("doc_id", "label", F.row_number().over(Window.orderBy(order, "doc_id", "label")).alias("place"))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("place").agg(F.min("text").alias("text"), F.max("label").cast("double").alias("toxic"))
+
+
+def over_words(sample: DataFrame, schema: str, describe: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], list]) -> DataFrame:
+    """Columns that ``describe`` makes of a slice of documents, the features of their words, and the offsets of the documents."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for begin, end in W.slices(batch.column("text")):
+                part = batch.slice(begin, end - begin)
+                found = W.find_words(part.column("text"), lower=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in describe(part, features(found, W.word_hashes(found)), found.first)], names=names)
+
+    return sample.mapInArrow(run, schema)
+
+
+def telling_features(sample: DataFrame) -> np.ndarray:
+    """Which features, by kind and bucket, are found almost only in toxic documents. Spark counts the documents."""
+
+    def count(part: pa.RecordBatch, columns: np.ndarray, first: np.ndarray) -> list:
+        owner, toxic = np.repeat(np.arange(len(first) - 1), np.diff(first)), np.asarray(part.column("toxic"))
+        kinds = np.arange(columns.shape[1]) * BUCKETS
+        pairs = np.unique((columns + kinds).astype(np.int64) * len(toxic) + owner[:, None])
+        feature, which = np.unique(pairs // len(toxic), return_inverse=True)
+        return [feature, np.bincount(which, minlength=len(feature)), np.bincount(which, toxic[pairs % len(toxic)], minlength=len(feature))]
+
+    counts = over_words(sample, "feature long, n long, toxic double", count).groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    found = counts.where((F.col("toxic") >= MIN_DOCUMENTS) & (F.col("toxic") >= MIN_SHARE * F.col("n"))).select("feature").toArrow()
+    marked = np.zeros((1 + len(PREFIXES)) * BUCKETS, dtype=bool)
+    marked[np.asarray(found.column("feature"))] = True
+    return marked.reshape(-1, BUCKETS)
 
 
 def fit_chain(columns: np.ndarray, first: np.ndarray, tags: np.ndarray, steps: int = 40, rate: float = 0.5) -> tuple[np.ndarray, float, np.ndarray]:
@@ -144,32 +175,35 @@ def document_signals(odds: np.ndarray, first: np.ndarray) -> np.ndarray:
 def fit_tagger(docs: DataFrame, labels: DataFrame, rows: int = 8000, chain_words: int = 400_000) -> Tagger:
     """Train on at most ``rows`` labelled documents.
 
-    The labels of words use the whole sample; the chain is trained on documents
-    with about ``chain_words`` words together. Without documents of both kinds,
-    every document gets the share of toxic labels as its score.
+    Words are labelled 1 if they stand in a toxic document and have a telling feature.
+    The chain is trained on documents with at most ``chain_words`` words together; only
+    the features of these words reach the driver, never a text. Without documents of
+    both kinds, every document gets the share of toxic labels as its score.
     """
-    sample = labelled_sample(docs, labels, rows)
-    toxic = np.asarray(sample.column("label"), dtype=np.float64)
+    sample = stored(sample_texts(docs, labels, rows), "toxicity-sample")
+    sizes = over_words(sample, "place int, toxic double, n long", lambda part, _, first: [part.column("place"), part.column("toxic"), np.diff(first)])
+    sizes = sizes.toArrow().sort_by("place")
+    place, toxic, n = (np.asarray(sizes.column(c)) for c in ("place", "toxic", "n"))
     if len(np.unique(toxic)) < 2:
         share = float(toxic.mean()) if len(toxic) else 0.0
         return Tagger(np.zeros(BUCKETS), -20.0, np.zeros(3), np.array([0.0, 0.0, 20.0 * (share - 0.5)]))
-    texts = sample.column("text").combine_chunks()
-    parts, counts = [], []
-    for begin, end in W.slices(texts):
-        found = W.find_words(texts.slice(begin, end - begin), lower=True)
-        parts.append(features(found, W.word_hashes(found)))
-        counts.append(np.diff(found.first))
-    columns, counts = np.concatenate(parts), np.concatenate(counts)
-    first = np.append(0, np.cumsum(counts))
-    tags = label_words(columns, np.repeat(np.arange(len(counts)), counts), toxic)
-    cut = max(int(np.searchsorted(first, chain_words, side="right")) - 1, 1)
-    weights, bias, moves = fit_chain(columns[: first[cut]], first[: cut + 1], tags[: first[cut]])
-    signals = []
-    for begin in range(0, len(counts), 500):
-        own = first[begin : begin + 501]
-        scores = weights[columns[own[0] : own[-1]]].sum(axis=1) + bias
-        signals.append(document_signals(marginals(scores, own - own[0], moves)[2], own - own[0]))
-    slope, offset = fit_logistic(np.concatenate(signals), toxic)
+    marked = telling_features(sample)
+    fits = n <= chain_words
+    fits[fits] = np.cumsum(n[fits]) <= chain_words
+    chosen = sample.join(F.broadcast(sample.sparkSession.createDataFrame([(int(p),) for p in place[fits]], "place int")), "place")
+    chain = over_words(chosen, "place int, columns binary", lambda part, columns, first: [
+        part.column("place"), [columns[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]]).toArrow().sort_by("place")
+    columns = np.frombuffer(b"".join(chain.column("columns").to_pylist()), np.int32).reshape(-1, len(marked))
+    telling = marked[np.arange(len(marked)), columns].any(axis=1)
+    tags = (telling & (np.repeat(toxic[fits], n[fits]) > 0)).astype(np.float64)
+    weights, bias, moves = fit_chain(columns, np.append(0, np.cumsum(n[fits])), tags)
+
+    def signals(part: pa.RecordBatch, columns: np.ndarray, first: np.ndarray) -> list:
+        odds = marginals(weights[columns].sum(axis=1) + bias, first, moves)[2]
+        return [part.column("place"), *document_signals(odds, first).T]
+
+    seen = over_words(sample, "place int, total double, share double", signals).toArrow().sort_by("place")
+    slope, offset = fit_logistic(np.stack([np.asarray(seen.column(c)) for c in ("total", "share")], axis=1), toxic)
     return Tagger(weights, bias, moves, np.append(slope, offset))
 
 

@@ -20,6 +20,7 @@ from lakesync.functions.text import (
 )
 from lakesync.operators.cdc import spread_row_number
 from lakesync.operators.frames import backfill_date_range as per_day_range
+from lakesync.operators.frames import row_digest
 from lakesync.plans.tables import read_table
 from lakesync.sinks.versioned import VersionedTable
 from lakesync.sources import fs
@@ -196,8 +197,9 @@ SELECT * FROM (
 def redelivered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows delivered more than once, identical in every column (NULLs equal)."""
     df = _changes(spark, data_dir)
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    return copies.select("position_id", "Op", "sys_commit_timestamp", "landing_file", "copies")
+    shown = ["position_id", "Op", "sys_commit_timestamp", "landing_file"]
+    copies = df.groupBy(*shown, row_digest(df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") > 1).drop("_row")
 
 
 REDELIVERED_CHANGES_SQL = """
@@ -209,7 +211,7 @@ SELECT position_id, Op, sys_commit_timestamp, landing_file, copies FROM (
 def conflicting_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys with two or more different change rows at the same commit instant."""
     df = _changes(spark, data_dir).where(F.col("sys_commit_timestamp").isNotNull())
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = df.groupBy("position_id", "sys_commit_timestamp", row_digest(df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("copies"))
     return (
         distinct_rows.groupBy("position_id", "sys_commit_timestamp")
         .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("copies").cast("bigint").alias("rows"))
@@ -354,9 +356,9 @@ def position_history_intervals(spark: SparkSession, data_dir: str, bucket_second
         "position_id", F.lit("R").alias("operation"), F.col("sys_commit_timestamp").alias("valid_from"),
         "landing_file", "net_value")
     chg = _changes(spark, data_dir)
-    chg = chg.dropDuplicates().select(
+    chg = chg.select(
         "position_id", F.col("Op").alias("operation"), F.col("sys_commit_timestamp").alias("valid_from"),
-        "landing_file", "net_value")
+        "landing_file", "net_value", row_digest(chg.columns).alias("_row")).distinct().drop("_row")
     versions = snap.unionByName(chg).where(F.col("valid_from").isNotNull())
     bucket = F.floor(F.unix_micros("valid_from") / F.lit(bucket_seconds * 1_000_000))
     versions = versions.withColumn("_bucket", bucket)

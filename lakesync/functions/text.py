@@ -90,9 +90,9 @@ def int_or_blank(c: str | Column) -> Column:
 
 
 def to_long_or_null(c: str | Column) -> Column:
-    """A whole number, or text made only of digits, as bigint; else NULL."""
-    s = F.trim(col_of(c).cast("string"))
-    return F.when(is_integer_text(s), s.try_cast("bigint"))
+    """Text made only of digits as bigint; else NULL, also with a sign, spaces or a line break."""
+    s = col_of(c).cast("string")
+    return F.when(s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
 
 
 def normalize_datetime_text(c: str | Column) -> Column:

@@ -8,8 +8,9 @@ import re
 import tokenize
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakesync.functions.json import is_json_object, json_integer, parse_object
+from lakesync.functions.json import is_json_object, json_integer, parse_object, with_payload_record
 from lakesync.plans import payloads
 from data_paths import sf_dir
 
@@ -74,8 +75,8 @@ def as_long(v):
         return None
     if isinstance(v, int):
         return v
-    if isinstance(v, str) and re.fullmatch(r"[+-]?[0-9]+", v.strip(" ")):
-        return int(v.strip(" "))
+    if isinstance(v, str) and re.fullmatch(r"[0-9]+", v):
+        return int(v)
     return None
 
 
@@ -177,3 +178,10 @@ def test_only_whole_objects_count(spark):
 def test_integer_field_is_not_read_from_text(spark):
     df = spark.createDataFrame([('{"z": 12}',), ('{"z": "12"}',), ('{"z": 1.5}',), ("{'z': 7}",)], "t string")
     assert [r[0] for r in df.select(json_integer("t", "z")).collect()] == [12, None, None, 7]
+
+
+def test_only_digits_are_read_as_zip_codes(spark):
+    texts = ["01310", " 1310", "1310 ", "+1310", "-1310", "1310\\n", "", "13a"]
+    rows = [(i, f'{{"zipcode": "{t}"}}') for i, t in enumerate(texts)] + [(8, '{"zipcode": 1310}')]
+    df = with_payload_record(spark.createDataFrame(rows, "id int, payload string"), "payload")
+    assert {r.id: r.zip for r in df.select("id", F.col("rec.zipcode").alias("zip")).collect()} == {0: 1310, 8: 1310} | dict.fromkeys(range(1, 8))

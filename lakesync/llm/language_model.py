@@ -18,6 +18,7 @@ failure arc, and of what an arc gains over failing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import log10
 from typing import Any
 
@@ -34,6 +35,8 @@ SHARE = 1e-5
 """Words and pairs that make up this share of all tokens are shipped to the tasks instead of joined."""
 SEEN = 2
 """Pairs that occur this often are arcs."""
+PASSES = 2
+"""Pairs are joined in this many turns (a power of two), each with its share of the pairs, so that one turn's shuffle files are gone before the next."""
 HELD = 2_000_000
 END = np.uint64(1)
 """Stands for the end of a text among word hashes."""
@@ -132,36 +135,41 @@ def count_pairs(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, next long, n long").groupBy("word", "next").agg(F.sum("n").alias("n"))
 
 
-def others(docs: DataFrame, frequent: np.ndarray, pairs: bool) -> DataFrame:
-    """Every occurrence of a word, or of a pair, that is not among the frequent ones: ``id`` and ``key``."""
+def others(docs: DataFrame, frequent: np.ndarray, turn: int | None = None) -> DataFrame:
+    """Every occurrence of a word that is not among the frequent ones: ``id``, ``tag`` and ``key``.
+
+    With a ``turn``, every such pair whose key belongs to that turn instead.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             for begin, end in W.slices(batch.column("text")):
-                _, hashes, first = tokens(batch.column("text").slice(begin, end - begin))
-                keys = pair_keys(hashes) if pairs else hashes
+                _, keys, first = tokens(batch.column("text").slice(begin, end - begin))
+                owner = np.repeat(np.arange(begin, end), np.diff(first))
+                if turn is not None:
+                    at = np.flatnonzero((keys[:-1] != END) & (pair_keys(keys) % np.uint64(PASSES) == turn))
+                    keys, owner = pair_keys(keys)[at], owner[at]
                 rare = numbered(keys, shared.value) == len(shared.value)
-                if pairs:
-                    rare &= hashes[:-1] != END
-                owner = np.repeat(np.arange(begin, end), np.diff(first))[: len(keys)][rare]
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner)), pa.array(keys[rare].view(np.int64))], names=["id", "key"])
+                owner = pa.array(owner[rare])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(owner), batch.column("tag").take(owner), pa.array(keys[rare].view(np.int64))], names=["id", "tag", "key"])
 
-    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, key long")
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, tag long, key long")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log-probability of every text under a model of the training texts.
 
-    Returns, per id: ``n_tokens`` (words and one end), ``n_known`` (those that occur in
+    Returns one row per input row: the id, ``n_tokens`` (words and one end), ``n_known`` (those that occur in
     training), ``train_tokens``, ``base_score`` (each token by its smoothed frequency
     alone) and ``score`` (the automaton). Words are split at ASCII white space and A-Z
     lower-cased. A null or empty text is its end alone. Rows that share an id, or have
-    none, are added up into one row.
+    none, are told apart by their texts.
     """
     fs.work_root(docs.sparkSession)
-    pick = lambda d: d.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    docs, training = pick(docs), pick(training)
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("tag", F.xxhash64("text"))
+    training = training.select(F.col(text_col).cast("string").alias("text"))
     words = stored(count_words(training), "words")
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
@@ -194,27 +202,36 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 states[first[:-1]] = len(frequent)
                 score = np.add.reduceat(automaton[states * automaton.size + numbers], first[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(begin, end - begin), pa.array(np.diff(first)), pa.array(known),
-                     pa.array(np.add.reduceat(base[numbers], first[:-1])), pa.array(score)],
-                    names=["id", "n_tokens", "n_known", "base_score", "score"])
+                    [batch.column("id").slice(begin, end - begin), batch.column("tag").slice(begin, end - begin), pa.array(np.diff(first)),
+                     pa.array(known), pa.array(np.add.reduceat(base[numbers], first[:-1])), pa.array(score)],
+                    names=["id", "tag", "n_tokens", "n_known", "base_score", "score"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    walked = docs.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    walked = docs.mapInArrow(run, f"id {kind}, tag long, n_tokens long, n_known long, base_score double, score double")
     seen = F.coalesce("n", F.lit(0))
     root_arc = F.log10(F.when(seen > 0, seen - discount).otherwise(max(discount * distinct, 1)) / max(total, 1))
-    rare = others(docs, frequent, pairs=False).join(words.withColumnRenamed("word", "key"), "key", "left").groupBy("id").agg(
+    text = ["id", "tag"]
+    parts = [docs.groupBy(*text).agg(F.count("*").alias("copies"))]
+    parts.append(stored(others(docs, frequent).join(words.withColumnRenamed("word", "key"), "key", "left").groupBy(*text).agg(
         F.sum((seen > 0).cast("long")).alias("n_known"), F.sum(F.log10(seen + 0.1) - below).alias("base_score"),
-        F.sum(root_arc + F.log10(F.coalesce("free", F.lit(1.0)))).alias("score"))
+        F.sum(root_arc + F.log10(F.coalesce("free", F.lit(1.0)))).alias("score")), "rare-words"))
     following = words.select(F.col("word").alias("next"), ((F.col("n") - discount) / max(total, 1)).alias("root"))
     before = words.select("word", (F.col("n") * F.col("free")).alias("left"))
     gains = stored(arcs.where(~is_frequent).join(before, "word").join(following, "next").select(
         F.shiftleft("word", 1).bitwiseXOR(F.col("next")).alias("key"),
         F.log10(1 + (F.col("n") - discount) / (F.col("left") * F.col("root"))).alias("gain")), "pair-gains")
-    gained = others(docs, frequent_pairs, pairs=True).join(gains, "key").groupBy("id").agg(F.sum("gain").alias("score"))
-    both = walked.unionByName(rare, allowMissingColumns=True).unionByName(gained, allowMissingColumns=True)
-    return both.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).withColumnRenamed("id", id_col)
+    for turn in range(PASSES):
+        own = gains.where(F.col("key").bitwiseAND(F.lit(PASSES - 1)) == turn)
+        parts.append(stored(others(docs, frequent_pairs, turn).join(own, "key").groupBy(*text).agg(F.sum("gain").alias("score")), "gained"))
+    joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # Equal rows were added up together, so each gets its part of their sum.
+    joined = stored(joined.groupBy(*text).agg(
+        *(F.coalesce(F.sum(c) / F.sum("copies"), F.lit(0.0)).alias(f"more_{c}") for c in ("n_known", "base_score", "score"))), "joined-sums")
+    joined = joined.select(F.col("id").alias("same_id"), F.col("tag").alias("same_tag"), *joined.columns[2:])
+    return walked.join(joined, F.col("id").eqNullSafe(F.col("same_id")) & (F.col("tag") == F.col("same_tag")), "left").select(
+        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.col("more_n_known").cast("long")).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + F.col("more_base_score")).alias("base_score"),
+        (F.col("score") + F.col("more_score")).alias("score"))
 
 
 def is_held_out(id_col: str = "doc_id"):

@@ -243,6 +243,14 @@ def test_language_model_counts_and_sums_to_one(table):
         assert 10 ** automaton[state * 3] + 10 ** automaton[state * 3 + 1] < 1
 
 
+def test_rows_of_one_id_are_scored_one_by_one(table):
+    rows = [(1, "a b a b c"), (1, "a b a b c"), (1, "c c"), (None, "a b a b c"), (None, None), (None, None), (2, "a b a b c")]
+    docs = table(rows)
+    scored = language_model.score_texts(docs, docs).collect()
+    assert Counter((r.doc_id, r.n_tokens, r.n_known) for r in scored) == Counter((i, len(words(t)) + 1, len(words(t)) + 1) for i, t in rows)
+    assert len({round(r.score, 9) for r in scored if r.n_tokens == 6}) == 1
+
+
 @pytest.mark.parametrize("share", [1e-5, 0.01, 1.0])
 def test_every_repeated_pair_counts_in_the_language_model(table, monkeypatch, share):
     monkeypatch.setattr(language_model, "SHARE", share)

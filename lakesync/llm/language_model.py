@@ -211,8 +211,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     seen = F.coalesce("n", F.lit(0))
     root_arc = F.log10(F.when(seen > 0, seen - discount).otherwise(max(discount * distinct, 1)) / max(total, 1))
     text = ["id", "tag"]
+    # The model's keys are unique and dealt evenly by hash, so each task can hold its part of them; the many occurrences need no sort.
     parts = [docs.groupBy(*text).agg(F.count("*").alias("copies"))]
-    parts.append(stored(others(docs, frequent).join(words.withColumnRenamed("word", "key"), "key", "left").groupBy(*text).agg(
+    parts.append(stored(others(docs, frequent).join(words.withColumnRenamed("word", "key").hint("shuffle_hash"), "key", "left").groupBy(*text).agg(
         F.sum((seen > 0).cast("long")).alias("n_known"), F.sum(F.log10(seen + 0.1) - below).alias("base_score"),
         F.sum(root_arc + F.log10(F.coalesce("free", F.lit(1.0)))).alias("score")), "rare-words"))
     following = words.select(F.col("word").alias("next"), ((F.col("n") - discount) / max(total, 1)).alias("root"))
@@ -222,7 +223,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         F.log10(1 + (F.col("n") - discount) / (F.col("left") * F.col("root"))).alias("gain")), "pair-gains")
     for turn in range(PASSES):
         own = gains.where(F.col("key").bitwiseAND(F.lit(PASSES - 1)) == turn)
-        parts.append(stored(others(docs, frequent_pairs, turn).join(own, "key").groupBy(*text).agg(F.sum("gain").alias("score")), "gained"))
+        parts.append(stored(others(docs, frequent_pairs, turn).join(own.hint("shuffle_hash"), "key").groupBy(*text).agg(F.sum("gain").alias("score")), "gained"))
     joined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     # Equal rows were added up together, so each gets its part of their sum.
     joined = stored(joined.groupBy(*text).agg(

@@ -31,8 +31,8 @@ from lakesync.llm import words as W
 from lakesync.llm.tables import stored
 from lakesync.sources import fs
 
-SHARE = 1e-5
-"""Words and pairs that make up this share of all tokens are shipped to the tasks instead of joined."""
+SHARE = 1e-6
+"""Words and pairs that make up this share of all tokens are shipped to the tasks instead of joined: a million of each at most."""
 SEEN = 2
 """Pairs that occur this often are arcs."""
 PASSES = 2

@@ -38,6 +38,8 @@ SEEN = 2
 PASSES = 2
 """Pairs are joined in this many turns (a power of two), each with its share of the pairs, so that one turn's shuffle files are gone before the next."""
 HELD = 2_000_000
+SLICE = 1 << 19
+"""Bytes of text split at a time; the arrays of a slice this small stay in the processor's cache."""
 END = np.uint64(1)
 """Stands for the end of a text among word hashes."""
 
@@ -55,7 +57,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in rows:
-            for begin, end in W.slices(batch.column("text")):
+            for begin, end in W.slices(batch.column("text"), SLICE):
                 _, hashes, _ = tokens(batch.column("text").slice(begin, end - begin))
                 held.append(np.unique(hashes, return_counts=True))
                 size += len(held[-1][0])
@@ -117,7 +119,7 @@ def count_pairs(docs: DataFrame) -> DataFrame:
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in rows:
-            for begin, end in W.slices(batch.column("text")):
+            for begin, end in W.slices(batch.column("text"), SLICE):
                 held.append(tokens(batch.column("text").slice(begin, end - begin))[1])
                 size += len(held[-1])
                 if size > HELD:
@@ -144,12 +146,13 @@ def others(docs: DataFrame, frequent: np.ndarray, turn: int | None = None) -> Da
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            for begin, end in W.slices(batch.column("text")):
+            for begin, end in W.slices(batch.column("text"), SLICE):
                 _, keys, first = tokens(batch.column("text").slice(begin, end - begin))
                 owner = np.repeat(np.arange(begin, end), np.diff(first))
                 if turn is not None:
-                    at = np.flatnonzero((keys[:-1] != END) & (pair_keys(keys) % np.uint64(PASSES) == turn))
-                    keys, owner = pair_keys(keys)[at], owner[at]
+                    pairs = pair_keys(keys)
+                    at = np.flatnonzero((keys[:-1] != END) & (pairs & np.uint64(PASSES - 1) == turn))
+                    keys, owner = pairs[at], owner[at]
                 rare = numbered(keys, shared.value) == len(shared.value)
                 owner = pa.array(owner[rare])
                 yield pa.RecordBatch.from_arrays(
@@ -194,7 +197,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         automaton = Automaton(counts, pairs, total, discount, free)
         base = np.append(np.log10(counts + 0.1) - below, 0.0)
         for batch in rows:
-            for begin, end in W.slices(batch.column("text")):
+            for begin, end in W.slices(batch.column("text"), SLICE):
                 _, hashes, first = tokens(batch.column("text").slice(begin, end - begin))
                 numbers = numbered(hashes, frequent)
                 known = np.add.reduceat((numbers < len(frequent)).astype(np.int64), first[:-1])

@@ -24,6 +24,7 @@ LOWER[65:91] += 32
 
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 GRAM_BASE = np.uint64(0xD6E8FEB86659FD93)
+STEP = 1024
 
 
 class Words(NamedTuple):
@@ -88,13 +89,18 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
 
 
 def powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """``base`` to the 0, 1, ... n modulo 2**64, and the inverses."""
-    inverse = np.uint64(pow(int(base), -1, 1 << 64))
+    """``base`` to the 0, 1, ... n modulo 2**64, and the inverses.
+
+    A running product can't be vectorised, so only two short ones are taken: power
+    ``i * STEP + j`` is the product of powers ``i * STEP`` and ``j``.
+    """
+    inverse = pow(int(base), -1, 1 << 64)
     out = []
-    for b in (base, inverse):
-        p = np.full(n + 1, b, dtype=np.uint64)
-        p[0] = 1
-        out.append(np.multiply.accumulate(p))
+    for b in (int(base), inverse):
+        low = np.full(STEP, b, dtype=np.uint64)
+        high = np.full(n // STEP + 1, pow(b, STEP, 1 << 64), dtype=np.uint64)
+        low[0] = high[0] = 1
+        out.append(np.multiply.outer(np.multiply.accumulate(high), np.multiply.accumulate(low)).ravel()[: n + 1])
     return out[0], out[1]
 
 

@@ -23,6 +23,7 @@ from lakesync.llm import (
     tables,
     toxicity,
 )
+from lakesync.llm import words as text_words
 
 from .conftest import ODD
 
@@ -401,6 +402,14 @@ def test_digest_columns(spark):
     assert len(rows) == 200 and all(r.kept_sha256 != empty or r.n_removed == r.n_words for r in rows)
 
 
+@pytest.mark.parametrize("n", [0, 1, 1023, 1024, 5000])
+def test_powers_and_inverses(n):
+    base = int(text_words.BYTE_BASE)
+    up, down = text_words.powers(text_words.BYTE_BASE, n)
+    assert up.tolist() == [pow(base, i, 1 << 64) for i in range(n + 1)]
+    assert down.tolist() == [pow(base, -i, 1 << 64) for i in range(n + 1)]
+
+
 def test_stored_tables_leave_the_session_as_it_was(spark):
     before = spark.conf.get(tables.REMOVE_SHUFFLES, None)
     counts = tables.stored(spark.range(100).selectExpr("id % 7 as k").groupBy("k").count(), "counts")

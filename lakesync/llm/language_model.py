@@ -51,30 +51,6 @@ def tokens(texts: pa.Array) -> tuple[W.Words, np.ndarray, np.ndarray]:
     return found, np.insert(W.word_hashes(found), ends, END), found.first + np.arange(len(found.first))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often each token occurs: ``word`` (hash) and ``n``. Each task adds up its own counts first."""
-
-    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in rows:
-            for begin, end in W.slices(batch.column("text"), SLICE):
-                _, hashes, _ = tokens(batch.column("text").slice(begin, end - begin))
-                held.append(np.unique(hashes, return_counts=True))
-                size += len(held[-1][0])
-                if size > HELD:
-                    yield merged(held)
-                    held, size = [], 0
-        if held:
-            yield merged(held)
-
-    def merged(held: list) -> pa.RecordBatch:
-        names, which = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-        counts = np.bincount(which, np.concatenate([h[1] for h in held])).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(counts)], names=["word", "n"])
-
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 class Automaton:
     """Arc weights as base-10 logarithms: ``self[state * size + word]``, for one arc or an array of them.
 
@@ -113,26 +89,37 @@ def pair_keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes[:-1] << np.uint64(1)) ^ hashes[1:]
 
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """How often two tokens follow each other in a text: ``word``, ``next`` and ``n``."""
+def count_tokens(docs: DataFrame) -> DataFrame:
+    """How often each token occurs, and how often two tokens follow each other in a text.
+
+    Columns ``word`` (hash), ``next`` (null for the count of a single token) and ``n``. Both
+    come from one reading of the texts. Each task adds up its own counts first.
+    """
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        singles, held, size = [], [], 0
         for batch in rows:
             for begin, end in W.slices(batch.column("text"), SLICE):
                 held.append(tokens(batch.column("text").slice(begin, end - begin))[1])
+                singles.append(np.unique(held[-1], return_counts=True))
                 size += len(held[-1])
                 if size > HELD:
-                    yield counted(np.concatenate(held))
-                    held, size = [], 0
+                    yield from counted(singles, np.concatenate(held))
+                    singles, held, size = [], [], 0
         if held:
-            yield counted(np.concatenate(held))
+            yield from counted(singles, np.concatenate(held))
 
-    def counted(hashes: np.ndarray) -> pa.RecordBatch:
+    def counted(singles: list, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        names, which = np.unique(np.concatenate([s[0] for s in singles]), return_inverse=True)
+        n = np.bincount(which, np.concatenate([s[1] for s in singles])).astype(np.int64)
+        yield rows_of(names, pa.nulls(len(names), pa.int64()), n)
         first = np.flatnonzero(hashes[:-1] != END)
         _, at, n = np.unique(pair_keys(hashes)[first], return_index=True, return_counts=True)
         at = first[at]
-        return pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(hashes[at + 1].view(np.int64)), pa.array(n)], names=["word", "next", "n"])
+        yield rows_of(hashes[at], pa.array(hashes[at + 1].view(np.int64)), n)
+
+    def rows_of(words: np.ndarray, following: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), following, pa.array(n)], names=["word", "next", "n"])
 
     return docs.select("text").mapInArrow(run, "word long, next long, n long").groupBy("word", "next").agg(F.sum("n").alias("n"))
 
@@ -173,11 +160,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     fs.work_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("tag", F.xxhash64("text"))
     training = training.select(F.col(text_col).cast("string").alias("text"))
-    words = stored(count_words(training), "words")
+    counted = stored(count_tokens(training).where(F.col("next").isNull() | (F.col("n") >= SEEN)), "token-counts")
+    words, arcs = counted.where("next is null").drop("next"), counted.where("next is not null")
     total, distinct, once, twice = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    arcs = stored(count_pairs(training).where(F.col("n") >= SEEN), "word-pairs")
     taken = arcs.groupBy("word").agg(F.sum(F.col("n") - discount).alias("taken"))
     words = stored(words.join(taken, "word", "left").select("word", "n", (1 - F.coalesce("taken", F.lit(0.0)) / F.col("n")).alias("free")), "word-states")
     is_frequent = F.col("n") >= SHARE * total

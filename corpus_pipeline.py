@@ -9,32 +9,60 @@ from lakesync.llm import byte_pairs, toxicity
 from lakesync.llm.decontamination import find_items
 from lakesync.llm.near_duplicates import near_duplicates
 from lakesync.llm.personal_data import find_personal_data, fit_detector, redact
+from lakesync.llm.tables import stored
 from lakesync.sources import fs
 
 
+ROW = "_row"
+OWN = ["doc_id", "text", "n_chars"]
+
+
+def neutral(docs: DataFrame) -> DataFrame:
+    """Extra columns under neutral names, so that none clashes with what an operator adds."""
+    return docs.toDF(*(c if c in OWN else f"_column{i}" for i, c in enumerate(docs.columns)))
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows with a number each, stored with them: rows that share an id or have none are told apart by it."""
+    return stored(neutral(docs).withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the tagger scores as toxic go. It learns from the labels table."""
+    """Documents that the tagger scores as toxic go. It learns from the labels table.
+
+    Null and empty texts stay, and so does every clean copy of an id.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score_toxicity(docs, toxicity.fit_tagger(docs, labels))
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    rows = neutral(docs)
+    scored = toxicity.score_toxicity(rows, toxicity.fit_tagger(rows, labels))
+    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*rows.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group stays: the one with the smallest id."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each near-duplicate group stays: the one with the smallest id, null ids last.
+
+    Rows are compared by their texts, also those that share an id or have none. Texts
+    without words are in no group and stay.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows, id_col=ROW).select(ROW, "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    stay = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
+    return rows.join(stay, ROW, "left_semi").drop(ROW).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold a benchmark item go."""
-    leaks = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Rows that hold a benchmark item go; other rows of the same id stay."""
+    rows = numbered(docs)
+    leaks = find_items(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW).select(ROW).distinct()
+    return rows.join(leaks, ROW, "left_anti").drop(ROW).toDF(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data in the texts is replaced by its kind; all documents stay."""
-    masked = redact(find_personal_data(docs, fit_detector(docs)))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    rows = neutral(docs)
+    masked = redact(find_personal_data(rows, fit_detector(rows)))
+    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*rows.columns).toDF(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

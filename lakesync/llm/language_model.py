@@ -37,7 +37,10 @@ SEEN = 2
 """Pairs that occur this often are arcs."""
 PASSES = 2
 """Pairs are joined in this many turns (a power of two), each with its share of the pairs, so that one turn's shuffle files are gone before the next."""
-HELD = 2_000_000
+HELD = 1_000_000
+"""Tokens that a task counts at a time."""
+SENT = 1 << 16
+"""Counts leave a task in batches of this many, so that Spark holds few of them at once."""
 SLICE = 1 << 19
 """Bytes of text split at a time; the arrays of a slice this small stay in the processor's cache."""
 END = np.uint64(1)
@@ -97,29 +100,29 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     """
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles, held, size = [], [], 0
+        held, size = [], 0
         for batch in rows:
             for begin, end in W.slices(batch.column("text"), SLICE):
                 held.append(tokens(batch.column("text").slice(begin, end - begin))[1])
-                singles.append(np.unique(held[-1], return_counts=True))
                 size += len(held[-1])
                 if size > HELD:
-                    yield from counted(singles, np.concatenate(held))
-                    singles, held, size = [], [], 0
+                    hashes, held, size = np.concatenate(held), [], 0
+                    yield from counted(hashes)
         if held:
-            yield from counted(singles, np.concatenate(held))
+            yield from counted(np.concatenate(held))
 
-    def counted(singles: list, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        names, which = np.unique(np.concatenate([s[0] for s in singles]), return_inverse=True)
-        n = np.bincount(which, np.concatenate([s[1] for s in singles])).astype(np.int64)
-        yield rows_of(names, pa.nulls(len(names), pa.int64()), n)
+    def counted(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        words, n = np.unique(hashes, return_counts=True)
+        yield from in_parts(words, pa.nulls(len(words), pa.int64()), n)
         first = np.flatnonzero(hashes[:-1] != END)
         _, at, n = np.unique(pair_keys(hashes)[first], return_index=True, return_counts=True)
         at = first[at]
-        yield rows_of(hashes[at], pa.array(hashes[at + 1].view(np.int64)), n)
+        yield from in_parts(hashes[at], pa.array(hashes[at + 1].view(np.int64)), n)
 
-    def rows_of(words: np.ndarray, following: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), following, pa.array(n)], names=["word", "next", "n"])
+    def in_parts(words: np.ndarray, following: pa.Array, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        rows = pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), following, pa.array(n)], names=["word", "next", "n"])
+        for begin in range(0, len(n), SENT):
+            yield rows.slice(begin, SENT)
 
     return docs.select("text").mapInArrow(run, "word long, next long, n long").groupBy("word", "next").agg(F.sum("n").alias("n"))
 

@@ -58,8 +58,6 @@ SPAN = "struct<kind:int,start:int,end:int,value:string,before:string,after:strin
 AROUND = 12
 BLOCK = 512
 """Numbers of a text are handled in blocks of this many."""
-TASKS = 32
-"""The training sample is searched by this many tasks."""
 
 
 class Detector(NamedTuple):
@@ -165,10 +163,10 @@ def add_inside(docs: DataFrame, name: str, kind: str) -> DataFrame:
     return docs.withColumn(name, F.when(F.size(between) > 1, found).otherwise(no_spans())).drop("_between", "_ahead")
 
 
-def strict_spans(docs: DataFrame, valid: bool = True) -> DataFrame:
-    """Add ``strict``: the strict matches that pass their check (or that fail it)."""
+def strict_spans(docs: DataFrame) -> DataFrame:
+    """Add ``strict``: the strict matches that pass their check."""
     for kind in KINDS:
-        docs = add_matches(docs, f"_{kind}", kind, STRICT[kind], lambda v, k=kind: is_valid(k, v) == F.lit(valid))
+        docs = add_matches(docs, f"_{kind}", kind, STRICT[kind], lambda v, k=kind: is_valid(k, v))
     return docs.withColumn("strict", F.concat(*(f"_{k}" for k in KINDS))).drop(*(f"_{k}" for k in KINDS))
 
 
@@ -192,22 +190,37 @@ def tree_column(node, row: Column) -> Column:
         tree_column(node.rightChild(), row))
 
 
-def fit_detector(docs: DataFrame, documents: int = 5000, precision: float = 0.9) -> Detector:
-    """Train on the candidates of at most ``documents`` documents with digits, chosen by a hash of the text.
+def candidates(docs: DataFrame) -> DataFrame:
+    """How often each format of a strict match occurs in all texts, by ``label`` (1 if it passes its check).
+
+    Matches are counted by their features, so the table stays small however many texts
+    there are. A quarter of the matches is ``held`` out of training.
+    """
+    def judged(kind: str) -> Column:
+        return F.transform(f"_{kind}", lambda s: F.struct(s.alias("s"), is_valid(kind, s["value"]).cast("double").alias("label")))
+
+    docs = docs.select("text")
+    for kind in KINDS:
+        docs = add_matches(docs, f"_{kind}", kind, STRICT[kind], lambda v: F.lit(True))
+    found = docs.select(F.explode(F.concat(*(judged(k) for k in KINDS))).alias("m")).select("m.*")
+    held = (F.pmod(F.xxhash64("s"), F.lit(4)) == 0).alias("held")
+    return found.select(describe(F.col("s")).alias("f"), "label", held).groupBy("f", "label", "held").agg(F.count("*").cast("double").alias("n"))
+
+
+def fit_detector(docs: DataFrame, precision: float = 0.9) -> Detector:
+    """Train on the candidates of all documents.
 
     A quarter of the candidates sets the threshold of each kind: the lowest
     probability above which ``precision`` of them are right. Without right and
     wrong candidates there are no trees, and only strict matches count.
     """
-    chosen = docs.where(F.col("text").rlike("[0-9]{2}")).select("text").orderBy(F.xxhash64("text"), "text").limit(documents).repartition(TASKS).checkpoint()
-    rows = [strict_spans(chosen, valid).select(F.explode("strict").alias("s")).withColumn("label", F.lit(float(valid))) for valid in (True, False)]
-    rows = rows[0].union(rows[1]).select(describe(F.col("s")).alias("f"), "label", (F.pmod(F.xxhash64("s"), F.lit(4)) == 0).alias("held"))
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.select("f.*", "label", "held")).checkpoint()
+    rows = candidates(docs).select("f.*", "label", "held", "n")
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).checkpoint()
     if rows.where("not held").select("label").distinct().count() < 2:
         return Detector(None, {})
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(rows.where("not held"))
-    tested = model.transform(rows.where("held")).select("kind", "label", vector_to_array("probability")[1].alias("p"))
-    tested = tested.groupBy("kind", "p").agg(F.sum("label").alias("right"), F.count("*").alias("n")).toArrow().to_pylist()
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="n").fit(rows.where("not held"))
+    tested = model.transform(rows.where("held")).select("kind", "label", "n", vector_to_array("probability")[1].alias("p"))
+    tested = tested.groupBy("kind", "p").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).toArrow().to_pylist()
     thresholds = {}
     for kind in {r["kind"] for r in tested}:
         right = n = 0

@@ -1,7 +1,9 @@
-"""Card numbers inside very long runs of numbers, against a plain search at every number."""
+"""Card numbers inside very long runs of numbers, against a plain search at every number; training matches."""
 
 import random
 
+from pyspark.sql import functions as F
+
 from lakesync.llm import personal_data
 
 
@@ -27,3 +29,11 @@ def test_check_digits(spark):
     rows = spark.createDataFrame([(n,) for n in numbers], "digits string")
     got = rows.select("digits", personal_data.passes_luhn(rows.digits).alias("right")).collect()
     assert {r.digits: r.right for r in got} == {n: passes(n) for n in numbers}
+
+
+def test_matches_of_all_documents_train_the_detector(spark):
+    # Made-up numbers: every text has one phone number, and every tenth of them is too short to be one.
+    docs = spark.range(6000).select(F.concat(F.lit("call +1 555 "), F.when(F.col("id") % 10 == 0, "1").otherwise("010 9999")).alias("text"))
+    phones = personal_data.candidates(docs).where(F.col("f.kind") == personal_data.KINDS.index("phone"))
+    counts = {r.label: r.n for r in phones.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    assert counts == {1.0: 5400, 0.0: 600}

@@ -113,13 +113,18 @@ def replace_rows(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(changed.select(*stored.columns))
 
 
+def newest_changes(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's newest version of each key, deletes included. Times stay as given."""
+    return latest_per_key(batch.withColumn(SIDE, F.lit(1)), keys, merge_order(batch.columns)).drop(SIDE)
+
+
 def winning_changes(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch's newest version of each key, deletes included, unless a stored version is newer.
 
     ``stored`` has one row per key. Only its keys and commit times are read,
     and on equal times the batch wins. Times stay as given.
     """
-    newest = latest_per_key(batch.withColumn(SIDE, F.lit(1)), keys, merge_order(batch.columns)).drop(SIDE)
+    newest = newest_changes(batch, keys)
     if stored is None:
         return newest
     timed = [*keys, "sys_commit_timestamp"]
@@ -130,6 +135,25 @@ def winning_changes(stored: DataFrame | None, batch: DataFrame, keys: Sequence[s
     return newest.join(_renamed(stale, [f"_old_{k}" for k in keys], ""), _same_key(keys, "", "_old_"), "left_anti")
 
 
+def winning_over_history(history: DataFrame, batch: DataFrame, keys: Sequence[str], run: str, was_live: str,
+                         remember_deletes: bool = False) -> DataFrame:
+    """``winning_changes`` against every row ever stored, of which the highest ``run`` of a key holds.
+
+    Of the history, only the batch's keys are gathered, with their times and whether they were
+    live; the latter is added as ``was_live``. A stored delete wins only with ``remember_deletes``.
+    """
+    newest = newest_changes(batch, keys)
+    seen = history.select(*[F.col(f"`{k}`").alias(f"_old_{k}") for k in keys], F.col("sys_commit_timestamp").alias("_time"),
+                          is_live().alias("_live"), F.col(run).alias("_stored_by"))
+    seen = seen.join(_renamed(newest, keys, "_new_"), _same_key(keys, "_old_", "_new_"), "left_semi")
+    held = seen.groupBy(*[f"`_old_{k}`" for k in keys]).agg(
+        F.max_by("_time", "_stored_by").alias("_time"), F.max_by("_live", "_stored_by").alias("_live"))
+    live, old, new = F.coalesce("_live", F.lit(False)), F.col("_time"), F.col("sys_commit_timestamp")
+    newer_stored = old.isNotNull() & (new.isNull() | (old > new)) & (F.lit(remember_deletes) | live)
+    return newest.join(held, _same_key(keys, "", "_old_"), "left").where(~newer_stored).select(
+        *[F.col(f"`{c}`") for c in batch.columns], live.alias(was_live))
+
+
 def merge_into(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``merge_changes`` for a batch that touches a small part of a large stored table.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.functions.text import landing_day
+from lakesync.functions.text import day_folder, landing_day
 from lakesync.operators.frames import union_by_name
 from lakesync.plans.positions import (
     FULL_LOAD_RUN_DAY,
@@ -30,6 +30,7 @@ from lakesync.plans.positions import (
 from lakesync.sinks.versioned import MergedTable, VersionedTable
 from lakesync.sources import fs
 from lakesync.sources.landing import (
+    LANDING_FILE,
     day_start,
     landed_on,
     overwrite_raw_day,
@@ -46,6 +47,7 @@ from lakesync.sources.landing import (
 
 FIRST_CHANGE_DAY = "2024-03-01"
 LAST_CHANGE_DAY = "2024-04-30"
+LANDED = "_landed"  # the landing day of a change, as yyyy-MM-dd
 
 
 def days_between(start: str, end: str) -> list[str]:
@@ -149,22 +151,35 @@ def last_applied_day(table: MergedTable) -> str | None:
     return table.note().get("applied_day")
 
 
+def split_by_day(changes: DataFrame, days: list[str]) -> DataFrame:
+    """The changes that landed on ``days``, stored in a folder per day, with their day in ``LANDED``."""
+    spark = changes.sparkSession
+    root = fs.new_work_dir(spark, "changes-by-day")
+    folder = F.substring(LANDING_FILE, 1, len(f"{TABLE_FOLDER}/yyyy/MM/dd/"))
+    landed = changes.where(folder.isin([f"{TABLE_FOLDER}/{day_folder(day)}/" for day in days]))
+    landed.withColumn(LANDED, landing_day(folder)).write.partitionBy(LANDED).parquet(root)
+    return spark.read.schema(T.StructType([*changes.schema, T.StructField(LANDED, T.StringType())])).parquet(root)
+
+
 def replay_days(spark: SparkSession, data_dir: str, table: MergedTable, days: list[str],
                 tombstones: bool = False) -> MergedTable:
     """Apply each landing day's batch in order, publishing the state after every day.
 
     Days up to the last one published are skipped, so a stopped replay picks
-    up where it left off. A day's batch is a prefix filter on the landing path,
-    which the Parquet scan evaluates against row-group statistics.
+    up where it left off. The changes are dealt out by landing day first, so
+    that each day reads its own rows only.
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     if table.current_version() is None:
         first_load(table, snapshot, contract)
     done = last_applied_day(table) or ""
+    days = [day for day in days if day > done]
+    if not days:
+        return table
+    by_day = split_by_day(changes, days)
     for day in days:
-        if day > done:
-            batch = change_rows(landed_on(changes, day, TABLE_FOLDER), contract)
-            table.merge(batch, contract.keys, remember_deletes=tombstones, note={"applied_day": day})
+        batch = change_rows(by_day.where(F.col(LANDED) == day).drop(LANDED), contract)
+        table.merge(batch, contract.keys, remember_deletes=tombstones, note={"applied_day": day})
     return table
 
 

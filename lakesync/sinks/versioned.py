@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.operators.cdc import drop_deletes, latest_per_key, replace_rows, visible_rows, winning_changes
+from lakesync.operators.cdc import is_live, latest_per_key, newest_changes, replace_rows, visible_rows, winning_over_history
 from lakesync.sources import fs
 
 VERSIONS = "_versions"
 RUN = "_run"  # the version that wrote a changed row
+WAS_LIVE = "_was_live"  # whether readers saw the key of a changed row before
 
 
 class VersionedTable:
@@ -107,12 +108,15 @@ class VersionedTable:
     def _manifest(self, version: int) -> dict:
         return json.loads(fs.read_marker(self.spark, self._manifest_path(version)))
 
+    def _note(self, note, manifest: dict) -> dict:
+        return (note(self._visible(self._rows(manifest))) if callable(note) else note) or {}
+
     def _commit(self, version: int, rows: DataFrame, earlier: list[str], keys: Sequence[str], note) -> int:
         part = f"data/{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(f"{self.root}/{part}")
-        schema = rows.drop(RUN).schema.jsonValue()
+        schema = rows.drop(RUN, WAS_LIVE).schema.jsonValue()
         manifest = {"parts": [*earlier, part], "keys": list(keys), "schema": schema}
-        manifest["note"] = (note(self._visible(self._rows(manifest))) if callable(note) else note) or {}
+        manifest["note"] = self._note(note, manifest)
         if not fs.create_marker(self.spark, self._manifest_path(version), json.dumps(manifest)):
             raise RuntimeError(f"version {version} of {self.root} was published by another run")
         return version
@@ -133,10 +137,19 @@ class MergedTable(VersionedTable):
         """
         version = self.current_version()
         if version is None:
-            return self.publish(winning_changes(None, batch, keys), note)
-        stored = self.stored(version)
-        rivals = stored if remember_deletes else drop_deletes(stored)
-        return self.publish_changes(winning_changes(rivals, batch, keys), keys, note, after=version)
+            return self.publish(newest_changes(batch, keys), note)
+        changed = winning_over_history(self.history(version), batch, keys, RUN, WAS_LIVE, remember_deletes)
+        return self.publish_changes(changed, keys, note, after=version)
+
+    def _note(self, note, manifest: dict) -> dict:
+        """A note with ``rows_before`` gets ``row_count`` instead, from the rows just written: the table isn't read."""
+        note = super()._note(note, manifest)
+        if "rows_before" not in note:
+            return note
+        written = self.spark.read.parquet(f"{self.root}/{manifest['parts'][-1]}")
+        gone = F.count_if(WAS_LIVE) if WAS_LIVE in written.columns else F.lit(0)
+        growth = written.agg(F.count_if(is_live()) - gone).first()[0]
+        return {k: v for k, v in note.items() if k != "rows_before"} | {"row_count": note["rows_before"] + growth}
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return visible_rows(rows)

@@ -229,3 +229,25 @@ def test_replays_match_a_plain_python_fold(spark, tombstones):
     keys = (set(got) | set(want)) - tied
     assert {k: got.get(k) for k in keys} == {k: want.get(k) for k in keys}
     assert len(keys) > 100
+
+
+def test_a_merge_tells_the_size_of_the_table_from_the_rows_it_wrote(spark):
+    table, size = MergedTable(spark, fs.new_work_dir(spark, "sizes")), 0
+    days = [[(1, "I", 5), (2, "I", 5), (None, "I", 5), (3, "D", 5)], [(1, "D", 9), (2, "U", 9), (4, "I", 9), (5, None, 9)],
+            [(1, "U", 7), (2, "D", 7), (4, "D", 9), (None, "U", 1)], [(9, "D", 1)]]
+    for n, day in enumerate(days, start=1):
+        batch = spark.createDataFrame([(k, "a", op, micros(t), f"2024-03-0{n}", "f") for k, op, t in day], LOG)
+        table.merge(batch, ["id"], note={"rows_before": size})
+        size = table.note()["row_count"]
+        assert size == table.read().count() == [3, 3, 3, 3][n - 1]
+
+
+def test_each_day_of_a_replay_reads_its_own_folder_only(spark):
+    paths = ["positions/2024/03/01/a", "positions/2024/03/02/b", "positions/2024/03/02/b", "other/2024/03/02/c",
+             "positions/2024/03/09/d", "positions/x"]
+    changes = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "position_id long, landing_file string")
+    by_day = daily.split_by_day(changes, ["2024-03-01", "2024-03-02", "2024-03-03"])
+    for day, want in (("2024-03-01", [0]), ("2024-03-02", [1, 2]), ("2024-03-03", [])):
+        rows = by_day.where(F.col(daily.LANDED) == day)
+        assert sorted(r["position_id"] for r in rows.collect()) == want
+        assert all(f"{daily.LANDED}={day}/" in r[0] for r in rows.select("_metadata.file_path").collect())

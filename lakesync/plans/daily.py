@@ -247,10 +247,8 @@ def raw_to_trusted_run(spark: SparkSession, raw_root: str, table: MergedTable, c
     if not contract.keys:
         return (day, "skipped_no_key", batch_rows, target_rows)
 
-    def run_note(state: DataFrame) -> dict:
-        return {"applied_day": day, "batch_rows": batch_rows, "row_count": state.count()}
-
-    table.merge(to_trusted(raw, contract), contract.keys, note=run_note)
+    note = {"applied_day": day, "batch_rows": batch_rows, "rows_before": target_rows}
+    table.merge(to_trusted(raw, contract), contract.keys, note=note)
     return (day, "merged" if target_rows else "first_load", batch_rows, table.note()["row_count"])
 
 

@@ -135,23 +135,35 @@ def winning_changes(stored: DataFrame | None, batch: DataFrame, keys: Sequence[s
     return newest.join(_renamed(stale, [f"_old_{k}" for k in keys], ""), _same_key(keys, "", "_old_"), "left_anti")
 
 
-def winning_over_history(history: DataFrame, batch: DataFrame, keys: Sequence[str], run: str, was_live: str,
-                         remember_deletes: bool = False) -> DataFrame:
-    """``winning_changes`` against every row ever stored, of which the highest ``run`` of a key holds.
-
-    Of the history, only the batch's keys are gathered, with their times and whether they were
-    live; the latter is added as ``was_live``. A stored delete wins only with ``remember_deletes``.
+def winning_in_turn(history: DataFrame, batches: DataFrame, keys: Sequence[str], run: str, was_live: str,
+                    remember_deletes: bool = False) -> DataFrame:
+    """The rows that win when batches are merged one after another, in the order of their ``run``.
+
+    Each batch's newest version of a key replaces the stored one unless that is newer; a stored
+    delete is only held to be newer with ``remember_deletes``. ``history`` has every row stored
+    before, of which the highest ``run`` of a key holds. Only its rows of the batches' keys are
+    gathered, with their times. A key brings at most one row per batch, and each of them is
+    compared with what the ones before it left. ``was_live`` tells whether the key was live then.
     """
-    newest = newest_changes(batch, keys)
-    seen = history.select(*[F.col(f"`{k}`").alias(f"_old_{k}") for k in keys], F.col("sys_commit_timestamp").alias("_time"),
-                          is_live().alias("_live"), F.col(run).alias("_stored_by"))
-    seen = seen.join(_renamed(newest, keys, "_new_"), _same_key(keys, "_old_", "_new_"), "left_semi")
-    held = seen.groupBy(*[f"`_old_{k}`" for k in keys]).agg(
-        F.max_by("_time", "_stored_by").alias("_time"), F.max_by("_live", "_stored_by").alias("_live"))
-    live, old, new = F.coalesce("_live", F.lit(False)), F.col("_time"), F.col("sys_commit_timestamp")
-    newer_stored = old.isNotNull() & (new.isNull() | (old > new)) & (F.lit(remember_deletes) | live)
-    return newest.join(held, _same_key(keys, "", "_old_"), "left").where(~newer_stored).select(
-        *[F.col(f"`{c}`") for c in batch.columns], live.alias(was_live))
+    stored = history.select(*[F.col(f"`{k}`").alias(f"_old_{k}") for k in keys], F.col("sys_commit_timestamp").alias("_time"),
+                            is_live().alias("_live"), F.col(run).alias("_stored_by"))
+    stored = stored.join(_renamed(batches, keys, "_new_"), _same_key(keys, "_old_", "_new_"), "left_semi")
+    held = stored.groupBy(*[f"`_old_{k}`" for k in keys]).agg(
+        F.max_by(F.struct("_time", "_live"), "_stored_by").alias("_held"))
+
+    def replaces(new: Column, old: Column) -> Column:
+        newer = old["_time"].isNotNull() & (new["_time"].isNull() | (old["_time"] > new["_time"]))
+        return ~(newer & (F.lit(remember_deletes) | old["_live"]))
+
+    newest = latest_per_key(batches.withColumn(SIDE, F.lit(1)), [*keys, run], merge_order(batches.columns)).drop(SIDE)
+    own = F.struct(F.col("sys_commit_timestamp").alias("_time"), is_live().alias("_live"))
+    nothing = F.struct(F.lit(None).cast("timestamp").alias("_time"), F.lit(False).alias("_live"))
+    earlier = Window.partitionBy(*keys).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    compared = newest.join(held, _same_key(keys, "", "_old_"), "left").withColumn("_own", own).withColumn(
+        "_earlier", F.collect_list("_own").over(earlier)).withColumn(
+        "_before", F.aggregate("_earlier", F.coalesce("_held", nothing), lambda old, new: F.when(replaces(new, old), new).otherwise(old)))
+    return compared.where(replaces(F.col("_own"), F.col("_before"))).select(
+        *[F.col(f"`{c}`") for c in batches.columns], F.col("_before._live").alias(was_live))
 
 
 def merge_into(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

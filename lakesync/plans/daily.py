@@ -48,6 +48,7 @@ from lakesync.sources.landing import (
 FIRST_CHANGE_DAY = "2024-03-01"
 LAST_CHANGE_DAY = "2024-04-30"
 LANDED = "_landed"  # the landing day of a change, as yyyy-MM-dd
+DAYS_AT_ONCE = 10  # days that a replay merges together; a stopped one repeats these at most
 
 
 def days_between(start: str, end: str) -> list[str]:
@@ -58,6 +59,11 @@ def days_between(start: str, end: str) -> list[str]:
     return [(a + dt.timedelta(days=i)).isoformat() for i in range((b - a).days + 1)]
 
 
+def stretches(days: list[str], length: int = DAYS_AT_ONCE) -> list[list[str]]:
+    """The days in order, ``length`` at a time."""
+    return [days[i:i + length] for i in range(0, len(days), length)]
+
+
 # ---------------------------------------------------------------- raw zone
 
 
@@ -167,7 +173,7 @@ def replay_days(spark: SparkSession, data_dir: str, table: MergedTable, days: li
 
     Days up to the last one published are skipped, so a stopped replay picks
     up where it left off. The changes are dealt out by landing day first, so
-    that each day reads its own rows only.
+    that each stretch of days reads its own rows only.
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     if table.current_version() is None:
@@ -177,9 +183,9 @@ def replay_days(spark: SparkSession, data_dir: str, table: MergedTable, days: li
     if not days:
         return table
     by_day = split_by_day(changes, days)
-    for day in days:
-        batch = change_rows(by_day.where(F.col(LANDED) == day).drop(LANDED), contract)
-        table.merge(batch, contract.keys, remember_deletes=tombstones, note={"applied_day": day})
+    for some in stretches(days):
+        batches = change_rows(by_day.where(F.col(LANDED).isin(some)).drop(LANDED), contract)
+        table.merge_in_turn(batches, contract.keys, "sys_file_date", {day: {"applied_day": day} for day in some}, tombstones)
     return table
 
 

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakesync.operators.cdc import is_live, latest_per_key, newest_changes, replace_rows, visible_rows, winning_over_history
+from lakesync.operators.cdc import is_live, latest_per_key, newest_changes, replace_rows, visible_rows, winning_in_turn
 from lakesync.sources import fs
 
 VERSIONS = "_versions"
 RUN = "_run"  # the version that wrote a changed row
+FOLDER = "_version"  # names the folder of a version's changed rows
+TURN = "_turn"  # the place of a row's batch among those merged together, from 1
 WAS_LIVE = "_was_live"  # whether readers saw the key of a changed row before
 
 
@@ -62,15 +64,25 @@ class VersionedTable:
         ``note`` may be a function of the rows that readers of the new version will get.
         """
         version = (after or self.current_version() or 0) + 1
-        return self._commit(version, rows, [], [], note)
+        part = f"data/{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{part}")
+        [note] = self._sized([note], version, part)
+        return self._commit(version, {"parts": [part], "keys": [], "schema": rows.schema.jsonValue()}, note)
 
-    def publish_changes(self, rows: DataFrame, keys: Sequence[str],
-                        note: dict | Callable[[DataFrame], dict] | None = None, after: int | None = None) -> int:
-        """Replace or add the rows of the keys in ``rows`` (one row per key); only these are written."""
-        base = after or self.current_version()
-        if base is None:
-            return self.publish(rows, note)
-        return self._commit(base + 1, rows.withColumn(RUN, F.lit(base + 1)), self._manifest(base)["parts"], keys, note)
+    def publish_changes(self, rows: DataFrame, keys: Sequence[str], notes: Sequence, after: int) -> int:
+        """Publish one version per note, in order, each replacing or adding the rows that have it in ``RUN``.
+
+        A version has one row per key. The rows of all versions are written together, in a folder each.
+        """
+        part = f"data/{uuid.uuid4().hex}"
+        rows.withColumn(FOLDER, F.col(RUN)).write.partitionBy(FOLDER).parquet(f"{self.root}/{part}")
+        folders = set(fs.list_names(self.spark, f"{self.root}/{part}"))
+        manifest = self._manifest(after) | {"keys": list(keys), "schema": rows.drop(RUN, WAS_LIVE).schema.jsonValue()}
+        for version, note in enumerate(self._sized(notes, after + 1, part), start=after + 1):
+            if f"{FOLDER}={version}" in folders:
+                manifest["parts"] = [*manifest["parts"], f"{part}/{FOLDER}={version}"]
+            self._commit(version, manifest, note)
+        return after + len(notes)
 
     def rewrite(self) -> int:
         """Publish the current rows as a new base, so that reads no longer gather earlier changes."""
@@ -108,16 +120,13 @@ class VersionedTable:
     def _manifest(self, version: int) -> dict:
         return json.loads(fs.read_marker(self.spark, self._manifest_path(version)))
 
-    def _note(self, note, manifest: dict) -> dict:
-        return (note(self._visible(self._rows(manifest))) if callable(note) else note) or {}
+    def _sized(self, notes: Sequence, version: int, part: str) -> list:
+        """The notes of the versions from ``version`` on, whose rows were just written to ``part``."""
+        return list(notes)
 
-    def _commit(self, version: int, rows: DataFrame, earlier: list[str], keys: Sequence[str], note) -> int:
-        part = f"data/{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{part}")
-        schema = rows.drop(RUN, WAS_LIVE).schema.jsonValue()
-        manifest = {"parts": [*earlier, part], "keys": list(keys), "schema": schema}
-        manifest["note"] = self._note(note, manifest)
-        if not fs.create_marker(self.spark, self._manifest_path(version), json.dumps(manifest)):
+    def _commit(self, version: int, manifest: dict, note) -> int:
+        note = (note(self._visible(self._rows(manifest))) if callable(note) else note) or {}
+        if not fs.create_marker(self.spark, self._manifest_path(version), json.dumps(manifest | {"note": note})):
             raise RuntimeError(f"version {version} of {self.root} was published by another run")
         return version
 
@@ -135,21 +144,43 @@ class MergedTable(VersionedTable):
         With ``remember_deletes``, a row older than the delete of its key
         loses to it; otherwise it brings the key back.
         """
-        version = self.current_version()
+        return self._merge(batch.withColumn(TURN, F.lit(1)), keys, remember_deletes, [note])
+
+    def merge_in_turn(self, batches: DataFrame, keys: Sequence[str], by: str, notes: dict[str, dict],
+                      remember_deletes: bool = False) -> int:
+        """``merge`` the batches named by the column ``by`` one after another, in the order of ``notes``.
+
+        Each batch meets the table as the one before it left it, and is published as a
+        version of its own with its note. All are read, compared and written together.
+        """
+        turn = F.array_position(F.array(*map(F.lit, notes)), F.col(by)).cast("int")
+        return self._merge(batches.withColumn(TURN, turn).where(F.col(TURN) > 0), keys, remember_deletes, list(notes.values()))
+
+    def _merge(self, batches: DataFrame, keys: Sequence[str], remember_deletes: bool, notes: list) -> int:
+        version, done = self.current_version(), 0
         if version is None:
-            return self.publish(newest_changes(batch, keys), note)
-        changed = winning_over_history(self.history(version), batch, keys, RUN, WAS_LIVE, remember_deletes)
-        return self.publish_changes(changed, keys, note, after=version)
-
-    def _note(self, note, manifest: dict) -> dict:
-        """A note with ``rows_before`` gets ``row_count`` instead, from the rows just written: the table isn't read."""
-        note = super()._note(note, manifest)
-        if "rows_before" not in note:
-            return note
-        written = self.spark.read.parquet(f"{self.root}/{manifest['parts'][-1]}")
-        gone = F.count_if(WAS_LIVE) if WAS_LIVE in written.columns else F.lit(0)
-        growth = written.agg(F.count_if(is_live()) - gone).first()[0]
-        return {k: v for k, v in note.items() if k != "rows_before"} | {"row_count": note["rows_before"] + growth}
+            version, done = self.publish(newest_changes(batches.where(F.col(TURN) == 1).drop(TURN), keys), notes[0]), 1
+        if done == len(notes):
+            return version
+        later = batches.where(F.col(TURN) > done).withColumn(RUN, F.col(TURN) + F.lit(version - done)).drop(TURN)
+        changed = winning_in_turn(self.history(version), later, keys, RUN, WAS_LIVE, remember_deletes)
+        return self.publish_changes(changed, keys, notes[done:], after=version)
+
+    def _sized(self, notes: Sequence, version: int, part: str) -> list:
+        """A note with ``rows_before`` gets ``row_count`` instead, from the rows just written: the table isn't read.
 
+        Where ``rows_before`` is None, it is the ``row_count`` of the version before.
+        """
+        if not any(isinstance(note, dict) and "rows_before" in note for note in notes):
+            return list(notes)
+        written = self.spark.read.schema(f"sys_operation string, {RUN} int, {WAS_LIVE} boolean").parquet(f"{self.root}/{part}")
+        growth = dict(written.groupBy(F.coalesce(RUN, F.lit(version))).agg(F.count_if(is_live()) - F.count_if(WAS_LIVE)).collect())
+        sized = []
+        for run, note in enumerate(notes, start=version):
+            before = note["rows_before"]
+            if before is None:
+                before = (sized[-1] if sized else self.note(run - 1))["row_count"]
+            sized.append({k: v for k, v in note.items() if k != "rows_before"} | {"row_count": before + growth.get(run, 0)})
+        return sized
     def _visible(self, rows: DataFrame) -> DataFrame:
         return visible_rows(rows)

@@ -251,3 +251,30 @@ def test_each_day_of_a_replay_reads_its_own_folder_only(spark):
         rows = by_day.where(F.col(daily.LANDED) == day)
         assert sorted(r["position_id"] for r in rows.collect()) == want
         assert all(f"{daily.LANDED}={day}/" in r[0] for r in rows.select("_metadata.file_path").collect())
+
+
+@pytest.mark.parametrize("remember_deletes", [False, True])
+def test_batches_merged_in_turn_equal_one_merge_each(spark, remember_deletes):
+    days = {"2024-03-01": [(1, "I", 5), (2, "I", 5), (None, "I", 5), (3, "D", 5)],
+            "2024-03-02": [(1, "D", 9), (1, "U", 3), (2, "U", 9), (4, "I", 9), (5, None, 9), (3, "U", 4)],
+            "2024-03-03": [(1, "U", 7), (2, "D", 7), (4, "D", None), (None, "D", 6)],
+            "2024-03-04": [],
+            "2024-03-05": [(1, "U", 6), (2, "D", 9), (4, "U", 1), (None, "I", 2)],
+            "2024-03-06": [(2, "I", 8), (1, "U", 9)]}
+    log = [(k, f"{day}{op}{t}", op, t if t is None else micros(t), day, "f") for day, rows in days.items() for k, op, t in rows]
+    log = spark.createDataFrame(log, LOG)
+    apart, together = (MergedTable(spark, fs.new_work_dir(spark, name)) for name in ("apart", "together"))
+    for day in days:
+        apart.merge(log.where(F.col("sys_file_date") == day), ["id"], remember_deletes)
+    notes = {day: {"applied_day": day, "rows_before": None if n else 0} for n, day in enumerate(days)}
+    assert together.merge_in_turn(log, ["id"], "sys_file_date", notes, remember_deletes) == len(days)
+    for version, day in enumerate(days, start=1):
+        assert rows_of(together.read(version)) == rows_of(apart.read(version))
+        assert together.note(version) == {"applied_day": day, "row_count": apart.read(version).count()}
+    assert len(fs.list_names(spark, f"{together.root}/data")) == 2
+
+
+def test_days_replayed_together_are_written_once(spark):
+    table = MergedTable(spark, fs.new_work_dir(spark, "replay-once"))
+    daily.replay_days(spark, DATA, table, daily.days_between("2024-03-01", "2024-03-04"))
+    assert len(table.versions()) == 5 and len(fs.list_names(spark, f"{table.root}/data")) == 2

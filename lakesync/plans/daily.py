@@ -234,28 +234,41 @@ RUN_SCHEMA = T.StructType([
 
 def raw_to_trusted_run(spark: SparkSession, raw_root: str, table: MergedTable, contract, day: str,
                        target_rows: int | None = None) -> tuple:
-    """One daily run: read the day's raw partition, skip or first-load or merge, publish.
+    """The daily run of one day; see ``raw_to_trusted_runs``."""
+    return raw_to_trusted_runs(spark, raw_root, table, contract, [day], target_rows)[0]
 
-    Returns (day, status, batch rows, target rows after the run) and records
-    them with the published version. Pass the previous run's target size to
-    save counting the table again.
+
+def raw_to_trusted_runs(spark: SparkSession, raw_root: str, table: MergedTable, contract, days: list[str],
+                        target_rows: int | None = None) -> list[tuple]:
+    """One run per day, in order: read the day's raw partition, skip or first-load or merge, publish.
+
+    Returns (day, status, batch rows, target rows after the run) of each run and
+    records them with the published version. Pass the previous run's target
+    size to save counting the table again.
     """
-    if fs.exists(spark, f"{raw_root}/sys_file_date={day}"):
-        raw = scan_raw_partition(spark, raw_root, day)
-        batch_rows = raw.count()
-    else:
-        raw, batch_rows = None, 0
+    landed = [day for day in days if fs.exists(spark, f"{raw_root}/sys_file_date={day}")]
+    raw = scan_raw_log(spark, raw_root).where(F.col("sys_file_date").isin(landed)) if landed else None
+    batch_rows = dict(raw.groupBy("sys_file_date").count().collect()) if landed else {}
     if target_rows is None:
         current = table.read()
         target_rows = current.count() if current is not None else 0
-    if batch_rows == 0:
-        return (day, "skipped_empty", 0, target_rows)
-    if not contract.keys:
-        return (day, "skipped_no_key", batch_rows, target_rows)
-
-    note = {"applied_day": day, "batch_rows": batch_rows, "rows_before": target_rows}
-    table.merge(to_trusted(raw, contract), contract.keys, note=note)
-    return (day, "merged" if target_rows else "first_load", batch_rows, table.note()["row_count"])
+    filled = [day for day in days if batch_rows.get(day)]
+    sizes = {}
+    if filled and contract.keys:
+        notes = {day: {"applied_day": day, "batch_rows": batch_rows[day], "rows_before": None} for day in filled}
+        notes[filled[0]]["rows_before"] = target_rows
+        last = table.merge_in_turn(to_trusted(raw, contract), contract.keys, "sys_file_date", notes)
+        sizes = {day: table.note(last - n)["row_count"] for n, day in enumerate(reversed(filled))}
+
+    runs = []
+    for day in days:
+        if day not in sizes:
+            status = "skipped_no_key" if day in filled else "skipped_empty"
+        else:
+            status = "merged" if target_rows else "first_load"
+            target_rows = sizes[day]
+        runs.append((day, status, batch_rows.get(day, 0), target_rows))
+    return runs
 
 
 def run_days(spark: SparkSession, data_dir: str, days: list[str]) -> tuple[MergedTable, list[tuple]]:
@@ -265,8 +278,8 @@ def run_days(spark: SparkSession, data_dir: str, days: list[str]) -> tuple[Merge
     build_raw_log(spark, data_dir, raw_root)
     table = MergedTable(spark, fs.new_work_dir(spark, "positions-trusted"))
     runs, size = [], 0
-    for day in days:
-        runs.append(raw_to_trusted_run(spark, raw_root, table, contract, day, size))
+    for some in stretches(days):
+        runs += raw_to_trusted_runs(spark, raw_root, table, contract, some, size)
         size = runs[-1][3]
     return table, runs
 

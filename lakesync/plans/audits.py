@@ -1,8 +1,8 @@
 """Reports on the daily merges, read from the versions that the trusted table keeps.
 
-Each daily run stores only the rows that its batch changed. Every row of that
-history, compared with the one before it for the same key, tells what the run
-did, so a whole range of days is reported by one window over the changed keys.
+Each daily run stores only the rows that its batch changed, and with each whether
+readers saw its key before. That tells what the run did, so a whole range of days
+is reported by one pass over the changed rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from lakesync.functions.text import landing_day
 from lakesync.operators.cdc import is_live
 from lakesync.plans.daily import FIRST_CHANGE_DAY, LAST_CHANGE_DAY, days_between, replay_days, run_days
 from lakesync.plans.positions import _inputs, merged_state
-from lakesync.sinks.versioned import RUN, MergedTable
+from lakesync.sinks.versioned import RUN, WAS_LIVE, MergedTable
 from lakesync.sources import fs
 
 
@@ -30,11 +30,9 @@ def run_log(table: MergedTable) -> DataFrame:
         rows, "version bigint, applied_day string, batch_rows bigint, row_count bigint, is_current boolean")
 
 
-def key_changes(table: MergedTable, keys: list[str]) -> DataFrame:
+def key_changes(table: MergedTable) -> DataFrame:
     """Every row that a run changed, with ``live`` and ``was_live``: whether readers saw the key after and before it."""
-    versions = Window.partitionBy(*keys).orderBy(RUN)
-    seen = table.history().withColumn("live", is_live())
-    changed = seen.withColumn("was_live", F.coalesce(F.lag("live").over(versions), F.lit(False))).where(F.col(RUN) > 0)
+    changed = table.history().where(F.col(RUN) > 0).withColumn("live", is_live()).withColumnRenamed(WAS_LIVE, "was_live")
     days = run_log(table).select(F.col("version").alias(RUN), "applied_day")
     return changed.join(days, RUN)
 
@@ -55,7 +53,7 @@ def daily_merge_audit(spark: SparkSession, data_dir: str, start: str = FIRST_CHA
         return F.count(F.when(condition, 1))
 
     live, was_live = F.col("live"), F.col("was_live")
-    applied = key_changes(table, contract.keys).groupBy(F.col("applied_day").alias("landing_day")).agg(
+    applied = key_changes(table).groupBy(F.col("applied_day").alias("landing_day")).agg(
         number(live & ~was_live).alias("inserted"), number(live & was_live).alias("updated"),
         number(~live & was_live).alias("deleted"), number(~live & ~was_live).alias("absent"))
     landed = changes.groupBy(landing_day(F.col("landing_file")).alias("landing_day"), *contract.keys).count()
@@ -79,7 +77,7 @@ def revived_after_delete(spark: SparkSession, data_dir: str, start: str = FIRST_
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
     table = _replayed(spark, data_dir, days_between(start, end))
-    back = key_changes(table, contract.keys).where("live and not was_live").select(
+    back = key_changes(table).where("live and not was_live").select(
         "position_id", F.col("applied_day").alias("revived_on"), F.col("sys_commit_timestamp").alias("late_time"),
         F.col("sys_file_name").alias("late_file"))
     day = landing_day(F.col("landing_file"))

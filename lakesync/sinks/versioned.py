@@ -90,9 +90,12 @@ class VersionedTable:
         return self.publish(self.stored(version), self.note(version), after=version)
 
     def history(self, version: int | None = None) -> DataFrame:
-        """The base rows (``_run`` 0) and every changed row written since, with the version that wrote it."""
+        """The base rows (``_run`` 0) and every changed row written since, with the version that wrote it.
+
+        ``_was_live`` tells whether readers saw the key of a changed row before.
+        """
         base, changes = self._parts(self._manifest(version or self.current_version()))
-        rows = base.withColumn(RUN, F.lit(0))
+        rows = base.withColumn(RUN, F.lit(0)).withColumn(WAS_LIVE, F.lit(False))
         return rows if changes is None else rows.unionByName(changes)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
@@ -105,7 +108,8 @@ class VersionedTable:
         rows = self.spark.read.schema(schema).parquet(base)
         if not changes:
             return rows, None
-        return rows, self.spark.read.schema(T.StructType([*schema, T.StructField(RUN, T.IntegerType())])).parquet(*changes)
+        own = [T.StructField(RUN, T.IntegerType()), T.StructField(WAS_LIVE, T.BooleanType())]
+        return rows, self.spark.read.schema(T.StructType([*schema, *own])).parquet(*changes)
 
     def _rows(self, manifest: dict) -> DataFrame:
         base, changes = self._parts(manifest)

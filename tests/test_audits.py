@@ -60,3 +60,11 @@ def test_versions_list_what_each_run_published(spark):
     assert [(r["applied_day"], r["batch_rows"], r["row_count"]) for r in out] == \
         [(r["run_day"], r["batch_rows"], r["target_rows"]) for r in runs]
     assert [r["version"] for r in out] == [1, 2, 3] and [r["is_current"] for r in out] == [False, False, True]
+
+
+def test_key_changes_come_from_the_written_rows_without_ranking_the_history(spark):
+    table = daily.MergedTable(spark, daily.fs.new_work_dir(spark, "key-changes"))
+    daily.replay_days(spark, DATA, table, daily.days_between("2024-03-01", "2024-03-02"))
+    changed = audits.key_changes(table)
+    assert "Window" not in changed._jdf.queryExecution().optimizedPlan().toString()
+    assert changed.where("live and not was_live").count() > 0

@@ -148,8 +148,9 @@ def winning_in_turn(history: DataFrame, batches: DataFrame, keys: Sequence[str],
     stored = history.select(*[F.col(f"`{k}`").alias(f"_old_{k}") for k in keys], F.col("sys_commit_timestamp").alias("_time"),
                             is_live().alias("_live"), F.col(run).alias("_stored_by"))
     stored = stored.join(_renamed(batches, keys, "_new_"), _same_key(keys, "_old_", "_new_"), "left_semi")
-    held = stored.groupBy(*[f"`_old_{k}`" for k in keys]).agg(
-        F.max_by(F.struct("_time", "_live"), "_stored_by").alias("_held"))
+    held = stored.groupBy(*[F.col(f"`_old_{k}`").alias(k) for k in keys]).agg(
+        F.max_by("_time", "_stored_by").alias("_time"), F.max_by("_live", "_stored_by").alias("_live")).select(
+        *[F.col(f"`{k}`") for k in keys], F.struct("_time", "_live").alias("_own"))
 
     def replaces(new: Column, old: Column) -> Column:
         newer = old["_time"].isNotNull() & (new["_time"].isNull() | (old["_time"] > new["_time"]))
@@ -159,9 +160,10 @@ def winning_in_turn(history: DataFrame, batches: DataFrame, keys: Sequence[str],
     own = F.struct(F.col("sys_commit_timestamp").alias("_time"), is_live().alias("_live"))
     nothing = F.struct(F.lit(None).cast("timestamp").alias("_time"), F.lit(False).alias("_live"))
     earlier = Window.partitionBy(*keys).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
-    compared = newest.join(held, _same_key(keys, "", "_old_"), "left").withColumn("_own", own).withColumn(
-        "_earlier", F.collect_list("_own").over(earlier)).withColumn(
-        "_before", F.aggregate("_earlier", F.coalesce("_held", nothing), lambda old, new: F.when(replaces(new, old), new).otherwise(old)))
+    # What is held has no run, so it comes first among the rows of its key.
+    compared = newest.withColumn("_own", own).unionByName(held, allowMissingColumns=True).withColumn(
+        "_earlier", F.collect_list("_own").over(earlier)).where(F.col(run).isNotNull()).withColumn(
+        "_before", F.aggregate("_earlier", nothing, lambda old, new: F.when(replaces(new, old), new).otherwise(old)))
     return compared.where(replaces(F.col("_own"), F.col("_before"))).select(
         *[F.col(f"`{c}`") for c in batches.columns], F.col("_before._live").alias(was_live))
 

@@ -76,18 +76,28 @@ def revived_after_delete(spark: SparkSession, data_dir: str, start: str = FIRST_
     would have kept out. A key inserted again after its delete is no revival.
     """
     contract, snapshot, changes = _inputs(spark, data_dir)
-    table = _replayed(spark, data_dir, days_between(start, end))
+    days = days_between(start, end)
+    table = _replayed(spark, data_dir, days)
     back = key_changes(table).where("live and not was_live").select(
         "position_id", F.col("applied_day").alias("revived_on"), F.col("sys_commit_timestamp").alias("late_time"),
         F.col("sys_file_name").alias("late_file"))
     day = landing_day(F.col("landing_file"))
-    changes = changes.where(day.between(start, end))
-    deletes = changes.where(~is_live("Op")).groupBy("position_id", day.alias("deleted_on")).agg(
+    deletes = changes.where(~is_live("Op")).where(day.isin(days)).groupBy("position_id", day.alias("deleted_on")).agg(
         F.max("sys_commit_timestamp").alias("delete_time"))
     revived = back.join(deletes, "position_id").where("deleted_on < revived_on").groupBy(*back.columns).agg(
         F.max("delete_time").alias("delete_time")).where("late_time is null and delete_time is not null or delete_time > late_time")
-    excess = table.read().select("position_id").join(
-        merged_state(snapshot, changes, contract).select("position_id"), "position_id", "left_anti")
+    found = fs.new_work_dir(spark, "revived-positions")
+    revived.write.parquet(found)
+    revived = spark.read.schema(revived.schema).parquet(found)
+
+    telling = ["position_id", "Op", "sys_commit_timestamp", "landing_file"]  # what decides whether a key is live
+
+    def of_revived(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*[c for c in telling if c in rows.columns])
+        return rows.join(revived.select("position_id"), "position_id", "left_semi")
+
+    remembering = merged_state(of_revived(snapshot), of_revived(changes.where(day.isin(days))), contract)
+    excess = of_revived(table.read()).join(remembering.select("position_id"), "position_id", "left_anti")
     return revived.join(excess.withColumn("in_excess", F.lit(True)), "position_id", "left").select(
         "position_id", "revived_on", "delete_time", "late_time", "late_file",
         F.coalesce("in_excess", F.lit(False)).alias("in_excess"))

@@ -31,6 +31,7 @@ from lakesync.sinks.versioned import MergedTable, VersionedTable
 from lakesync.sources import fs
 from lakesync.sources.landing import (
     LANDING_FILE,
+    OP,
     day_start,
     landed_on,
     overwrite_raw_day,
@@ -47,7 +48,7 @@ from lakesync.sources.landing import (
 
 FIRST_CHANGE_DAY = "2024-03-01"
 LAST_CHANGE_DAY = "2024-04-30"
-LANDED = "_landed"  # the landing day of a change, as yyyy-MM-dd
+LANDED = "_landed"  # the landing day of a change
 DAYS_AT_ONCE = 10  # days that a replay merges together; a stopped one repeats these at most
 
 
@@ -162,9 +163,11 @@ def split_by_day(changes: DataFrame, days: list[str]) -> DataFrame:
     spark = changes.sparkSession
     root = fs.new_work_dir(spark, "changes-by-day")
     folder = F.substring(LANDING_FILE, 1, len(f"{TABLE_FOLDER}/yyyy/MM/dd/"))
+    day = F.replace(F.substring(LANDING_FILE, len(f"{TABLE_FOLDER}/") + 1, len("yyyy/MM/dd")), F.lit("/"), F.lit("-"))
     landed = changes.where(folder.isin([f"{TABLE_FOLDER}/{day_folder(day)}/" for day in days]))
-    landed.withColumn(LANDED, landing_day(folder)).write.partitionBy(LANDED).parquet(root)
-    return spark.read.schema(T.StructType([*changes.schema, T.StructField(LANDED, T.StringType())])).parquet(root)
+    # Rows are sorted by folder for the write, which is much faster by a date than by its text.
+    landed.withColumn(LANDED, day.cast("date")).write.partitionBy(LANDED).parquet(root)
+    return spark.read.schema(T.StructType([*changes.schema, T.StructField(LANDED, T.DateType())])).parquet(root)
 
 
 def replay_days(spark: SparkSession, data_dir: str, table: MergedTable, days: list[str],
@@ -182,9 +185,10 @@ def replay_days(spark: SparkSession, data_dir: str, table: MergedTable, days: li
     days = [day for day in days if day > done]
     if not days:
         return table
-    by_day = split_by_day(changes, days)
+    used = {c.lower() for c in [*contract.target_columns, OP, LANDING_FILE]}
+    by_day = split_by_day(changes.select(*[F.col(f"`{c}`") for c in changes.columns if c.lower() in used]), days)
     for some in stretches(days):
-        batches = change_rows(by_day.where(F.col(LANDED).isin(some)).drop(LANDED), contract)
+        batches = change_rows(by_day.where(F.col(LANDED).isin(some)), contract, day=F.col(LANDED).cast("string"))
         table.merge_in_turn(batches, contract.keys, "sys_file_date", {day: {"applied_day": day} for day in some}, tombstones)
     return table
 

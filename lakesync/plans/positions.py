@@ -100,10 +100,14 @@ def snapshot_rows(snapshot: DataFrame, contract: Contract, run_day: str = FULL_L
     return to_trusted(stamp_full_load(snapshot, stamp, file_date), contract)
 
 
-def change_rows(changes: DataFrame, contract: Contract, clock: Column | None = None) -> DataFrame:
-    """Change landing rows as trusted versions, filed under their landing day."""
-    stamp = clock if clock is not None else day_start(landing_day(F.col(LANDING_FILE)))
-    return to_trusted(stamp_changes(changes, stamp), contract)
+def change_rows(changes: DataFrame, contract: Contract, clock: Column | None = None,
+                day: Column | None = None) -> DataFrame:
+    """Change landing rows as trusted versions, filed under their landing day.
+
+    ``day`` gives the landing day as text where the rows carry it; otherwise it is read from their file's path.
+    """
+    stamp = clock if clock is not None else day_start(landing_day(F.col(LANDING_FILE)) if day is None else day)
+    return to_trusted(stamp_changes(changes, stamp, day), contract)
 
 
 def _inputs(spark: SparkSession, data_dir: str):

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from lakesync.plans import audits, daily
+from lakesync.plans import audits, daily, positions
 from data_paths import sf_dir
 
 DATA = sf_dir("0.001")
@@ -68,3 +68,25 @@ def test_key_changes_come_from_the_written_rows_without_ranking_the_history(spar
     changed = audits.key_changes(table)
     assert "Window" not in changed._jdf.queryExecution().optimizedPlan().toString()
     assert changed.where("live and not was_live").count() > 0
+
+
+def test_only_revived_positions_are_merged_again_to_tell_the_excess(spark, tmp_path, monkeypatch):
+    # Positions made up for the test: 1 stays revived, 2 is updated after its revival, 3 is inserted anew after its delete.
+    log = [(key, op, dt.datetime(2024, 3, committed, 12), f"positions/2024/03/{landed:02}/a.parquet") for key, op, committed, landed in [
+        (1, "I", 1, 2), (1, "D", 3, 3), (1, "U", 2, 4), (2, "I", 1, 2), (2, "D", 3, 3), (2, "U", 2, 4), (2, "U", 5, 5),
+        (3, "I", 1, 2), (3, "D", 3, 3), (3, "I", 4, 4)]]
+    log = spark.createDataFrame(log, "position_id long, Op string, sys_commit_timestamp timestamp, landing_file string")
+    other = spark.read.parquet(f"{DATA}/position_changes.parquet").drop(*log.columns).limit(1)
+    log.crossJoin(other).write.parquet(f"{tmp_path}/position_changes.parquet")
+    for name in ("position_snapshot", "contract_docs"):
+        spark.read.parquet(f"{DATA}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    merged = []
+
+    def merged_state(snapshot, changes, contract):
+        merged.extend([snapshot, changes])
+        return positions.merged_state(snapshot, changes, contract)
+
+    monkeypatch.setattr(audits, "merged_state", merged_state)
+    revived = audits.revived_after_delete(spark, str(tmp_path), "2024-03-02", "2024-03-05").collect()
+    assert {(r["position_id"], r["revived_on"], r["in_excess"]) for r in revived} == {(1, "2024-03-04", True), (2, "2024-03-04", False)}
+    assert {r[0] for rows in merged for r in rows.select("position_id").distinct().collect()} == {1, 2}
